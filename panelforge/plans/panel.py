@@ -169,3 +169,16 @@ def panel_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "stock_code", "industry", "size_group")
     return keys.join(info, "stock_code", "left").select(
         "stock_code", "date", "market", "industry", "size_group")
+
+
+def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Spearman correlation of each model input with the forward
+    return over the kept rows, summarised per feature. The features are
+    unpivoted so that one grouped ranking covers them all."""
+    from panelforge.operators.evaluation import rank_ic_daily, rank_ic_summary
+
+    kept = drop_incomplete(vendor_features(spark, data_dir))
+    long = kept.unpivot(["date", "future_ret"], list(feat.NUMERIC_FEATURES), "feature", "value")
+    daily = rank_ic_daily(long, "value", "future_ret", ["feature", "date"])
+    return rank_ic_summary(daily, ["feature"]).select(
+        "feature", "n_dates", "rank_ic_mean", "rank_ic_std", "rank_ic_ir")

@@ -159,3 +159,31 @@ PANEL_WITH_CATEGORIES_SQL = WITH_VENDOR_PANEL + """
 SELECT f.stock_code, f.date, f.market, s.industry, s.size_group
 FROM features f LEFT JOIN stock_info s ON f.stock_code = s.stock_code
 """
+
+FEATURE_RANK_IC_SQL = WITH_VENDOR_PANEL + """,
+long AS (
+  UNPIVOT (SELECT date, future_ret, ret_1d, ret_5d, ret_20d, vol_20d, ma_ratio, turnover,
+                  turnover_20d, volume_ratio FROM kept)
+  ON ret_1d, ret_5d, ret_20d, vol_20d, ma_ratio, turnover, turnover_20d, volume_ratio
+  INTO NAME feature VALUE value
+),
+ranked AS (
+  SELECT feature, date,
+    (rank() OVER (PARTITION BY feature, date ORDER BY value)
+     + count(*) OVER (PARTITION BY feature, date ORDER BY value)) / 2.0 AS rs,
+    (rank() OVER (PARTITION BY feature, date ORDER BY future_ret)
+     + count(*) OVER (PARTITION BY feature, date ORDER BY future_ret)) / 2.0 AS rr
+  FROM long
+),
+ic AS (
+  SELECT feature, date,
+    CASE WHEN stddev_samp(rs) * stddev_samp(rr) > 0
+         THEN covar_samp(rs, rr) / (stddev_samp(rs) * stddev_samp(rr)) END AS rank_ic
+  FROM ranked GROUP BY feature, date
+)
+SELECT feature, count(*) AS n_dates, avg(rank_ic) AS rank_ic_mean,
+  stddev_samp(rank_ic) AS rank_ic_std,
+  CASE WHEN stddev_samp(rank_ic) = 0 THEN NULL ELSE avg(rank_ic) / stddev_samp(rank_ic) END
+    AS rank_ic_ir
+FROM ic WHERE rank_ic IS NOT NULL GROUP BY feature
+"""

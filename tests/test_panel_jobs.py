@@ -19,6 +19,7 @@ CASES = [
     (panel.stock_markets, panel_sql.STOCK_MARKETS_SQL, ("stock_code",)),
     (panel.panel_key_check, panel_sql.PANEL_KEY_CHECK_SQL, ("stock_code", "date")),
     (panel.panel_with_categories, panel_sql.PANEL_WITH_CATEGORIES_SQL, ("stock_code", "date")),
+    (panel.feature_rank_ic, panel_sql.FEATURE_RANK_IC_SQL, ("feature",)),
 ]
 
 
@@ -35,3 +36,19 @@ def test_normalized_rows_keep_repeats(spark, odd):
     exp = duck(panel_sql.NORMALIZED_PANEL_ROWS_SQL, odd)
     assert got.count() == len(exp)
     assert [f.name for f in got.schema.fields] == list(exp.columns)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_median_labels_respect_band(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = panel.approx_beats_median_labels(spark, data_dir).toPandas()
+    band = duck(panel_sql.WITH_VENDOR_PANEL + """
+        SELECT stock_code, date,
+          quantile_cont(future_ret, 0.49) OVER (PARTITION BY date) AS lo,
+          quantile_cont(future_ret, 0.51) OVER (PARTITION BY date) AS hi
+        FROM features""", data_dir)
+    m = got.merge(band, on=["stock_code", "date"])
+    assert len(m) == len(got) == len(band)
+    has = m.lo.notna()
+    assert ((m.approx_median[has] >= m.lo[has] - 1e-12) & (m.approx_median[has] <= m.hi[has] + 1e-12)).all()
+    assert (m.y[m.future_ret.isna()] == 0).all()
