@@ -106,7 +106,14 @@ class PopulationScaler(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
         return model
 
 
-class OrdinalCoderModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable,
+class _Encoding(Params):
+    encoding = Param(Params._dummy(), "encoding",
+                     "'ordinal' (int codes), 'nominal' (double codes tagged as unordered "
+                     "categories for tree learners) or 'onehot' (a vector of K indicators; "
+                     "unseen values are all zero)", typeConverter=TypeConverters.toString)
+
+
+class OrdinalCoderModel(Model, HasInputCols, HasOutputCols, _Encoding, DefaultParamsReadable,
                         DefaultParamsWritable):
     vocabularies = Param(Params._dummy(), "vocabularies",
                          "training values per input column, in code order",
@@ -124,19 +131,32 @@ class OrdinalCoderModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadabl
             if vocab:
                 lookup = F.create_map(*[x for i, v in enumerate(vocab)
                                         for x in (F.lit(v), F.lit(i + 1))])
-                out[o] = F.coalesce(F.element_at(lookup, value), F.lit(0)).cast("int")
+                code = F.coalesce(F.element_at(lookup, value), F.lit(0)).cast("int")
             else:
-                out[o] = F.lit(0).cast("int")
+                code = F.lit(0).cast("int")
+            enc = self.getOrDefault(self.encoding) if self.isDefined(self.encoding) else "ordinal"
+            if enc == "nominal":
+                meta = {"ml_attr": {"type": "nominal", "name": o,
+                                    "vals": ["unseen"] + list(vocab)}}
+                out[o] = code.cast("double").alias(o, metadata=meta)
+            elif enc == "onehot":
+                from pyspark.ml.functions import array_to_vector
+                ind = F.array(*[F.when(code == i + 1, 1.0).otherwise(0.0) for i in range(len(vocab))])
+                meta = {"ml_attr": {"num_attrs": len(vocab)}}
+                out[o] = array_to_vector(ind).alias(o, metadata=meta)
+            else:
+                out[o] = code
         return df.withColumns(out)
 
 
-class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
+class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, _Encoding, DefaultParamsReadable,
                    DefaultParamsWritable):
     """Integer codes for categories: training values in code-point order get
     1..K, NULL is the value 'missing', unseen values get 0."""
 
-    def __init__(self, inputCols=None, outputCols=None):
+    def __init__(self, inputCols=None, outputCols=None, encoding="ordinal"):
         super().__init__()
+        self._set(encoding=encoding)
         if inputCols is not None:
             self._set(inputCols=list(inputCols))
         if outputCols is not None:
@@ -154,7 +174,7 @@ class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable
             vocab[r["i"]].append(r["v"])
         vocab = [sorted(v) for v in vocab]
         model = OrdinalCoderModel()
-        model._set(inputCols=cols, vocabularies=vocab)
+        model._set(inputCols=cols, vocabularies=vocab, encoding=self.getOrDefault(self.encoding))
         if self.isDefined("outputCols"):
             model._set(outputCols=self.getOutputCols())
         return model
