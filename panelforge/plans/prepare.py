@@ -1,11 +1,11 @@
 """Dataset preparation: raw panel -> labelled feature rows -> time splits ->
 written outputs, with a stage report and a preview.
 
-The feature plan runs exactly once: it is written as the ``features``
-output (partitioned by split), and ``train``, ``valid`` and ``test`` are
-re-read from that output. Row counts of the raw and featured stages are
-collected as observed metrics of the same write, so reporting launches no
-extra pass over the raw panel.
+The feature plan runs exactly once: every key's feature row is written to
+a ``featured`` output (partitioned by split, with a ``complete`` flag),
+which also cuts the lineage of the windows. ``features`` (complete rows),
+``train``, ``valid`` and ``test`` and the stage report are then derived
+from that compact output without recomputing anything.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators.features import build_features
+from panelforge.operators.features import LABEL_COLUMNS, NUMERIC_FEATURES, build_features
 from panelforge.operators.normalize import nan_to_null, normalize_panel, split_valid_dates
 from panelforge.operators.panel import unique_rows_per_key
-from panelforge.operators.splits import SPLITS, check_cutoffs, drop_incomplete, split_label
+from panelforge.operators.splits import SPLITS, check_cutoffs, split_label
 from panelforge.session import fresh_subdir
 from panelforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+REQUIRED_FOR_MODEL = NUMERIC_FEATURES + LABEL_COLUMNS
+
 
 @dataclass
 class PreparedDataset:
@@ -48,33 +50,38 @@ def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
     afterwards.
     """
     check_cutoffs(train_end, valid_end)
-    raw_obs, feat_obs = Observation("raw"), Observation("featured")
-    raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     normalize = normalize or (lambda df: nan_to_null(normalize_panel(df)))
-    panel = normalize(raw)
-    featured = build_features(unique_rows_per_key(panel))
-    featured = featured.observe(feat_obs, F.count(F.lit(1)).alias("rows"))
-    kept = featured if keep_na else drop_incomplete(featured)
-    kept = kept.withColumn("split", split_label(train_end, valid_end))
-    spark = raw.sparkSession
-    paths = {"features": f"{output_dir}/features"}
+    featured = build_features(unique_rows_per_key(normalize(raw)))
+    complete = F.lit(True)
+    for c in REQUIRED_FOR_MODEL:
+        complete = complete & F.col(c).isNotNull()
+    tagged = featured.withColumns({"split": split_label(train_end, valid_end),
+                                   "complete": complete})
+    columns = featured.columns + ["split"]
     if not save:
-        return PreparedDataset(kept, {})
-    kept.write.mode("overwrite").partitionBy("split").parquet(paths["features"])
-    written = spark.read.parquet(paths["features"])
+        kept = tagged if keep_na else tagged.where("complete")
+        return PreparedDataset(kept.select(*columns), {})
+    spark = raw.sparkSession
+    paths = {"featured": f"{output_dir}/featured", "features": f"{output_dir}/features"}
+    tagged.write.mode("overwrite").partitionBy("split", "complete").parquet(paths["featured"])
+    written = spark.read.parquet(paths["featured"]) \
+        .withColumn("complete", F.col("complete").cast("string") == "true")
+    kept = written if keep_na else written.where("complete")
+    kept.select(*columns).write.mode("overwrite").partitionBy("split").parquet(paths["features"])
     for s in SPLITS:
         paths[s] = f"{output_dir}/{s}"
-        written.where(F.col("split") == s).write.mode("overwrite").parquet(paths[s])
-    result = spark.read.parquet(paths["features"]).select(*kept.columns)
-    per_split = {r["split"]: r["n"] for r in result.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    counts = {"raw": raw_obs.get.get("rows", 0), "featured": feat_obs.get.get("rows", 0),
-              "model": sum(per_split.values()), **{s: per_split.get(s, 0) for s in SPLITS}}
-    columns = {"raw": len(raw.columns), "featured": len(featured.columns),
-               "model": len(kept.columns)}
+        kept.where(F.col("split") == s).select(*columns).write.mode("overwrite").parquet(paths[s])
+    stats = written.groupBy("split", "complete").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_split = {s: sum(r["n"] for r in stats if r["split"] == s and (keep_na or r["complete"]))
+                 for s in SPLITS}
+    counts = {"raw": raw.count(), "featured": sum(r["n"] for r in stats),
+              "model": sum(per_split.values()), **per_split}
+    result = spark.read.parquet(paths["features"]).select(*columns)
+    shapes = {"raw": len(raw.columns), "featured": len(featured.columns),
+              "model": len(columns)}
     preview = result.orderBy("stock_code", "date").limit(head).collect()
-    log.info("stage rows %s, columns %s", counts, columns)
-    return PreparedDataset(result, paths, counts, columns, preview)
+    log.info("stage rows %s, columns %s", counts, shapes)
+    return PreparedDataset(result, paths, counts, shapes, preview)
 
 
 def prepare_vendor_dataset(spark: SparkSession, data_dir: str, train_end="2021-01-01",
