@@ -43,13 +43,15 @@ def approx_top_quantile_flags(scores: DataFrame, score: str = "pred_prob", q: fl
     groups = list(groups)
     scored = scores.where(F.col(score).isNotNull())
     sizes = scored.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    x = scored.join(sizes, groups)
+    # per-group tables hold one row per date: bounded by the calendar, not by
+    # the number of scored rows, so they are broadcast
+    x = scored.join(F.broadcast(sizes), groups)
     small = F.col("_n") < exact_below
     th = x.groupBy(*groups).agg(
         F.percentile(F.when(small, F.col(score)), F.lit(float(q))).alias("_exact"),
         F.percentile_approx(F.when(~small, F.col(score)), float(q), accuracy).alias("_sketch"))
     th = th.select(*groups, F.coalesce("_exact", "_sketch").alias("_threshold"))
-    out = scored.join(th, groups)
+    out = scored.join(F.broadcast(th), groups)
     return out.withColumn("selected", F.when(F.col(score) >= F.col("_threshold"), 1)
                           .otherwise(0).cast("long")).drop("_threshold")
 
