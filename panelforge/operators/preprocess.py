@@ -6,7 +6,8 @@ applies them as plain column expressions. Statistics live in ``Param``s, so
 fitted stages save and load inside a ``PipelineModel`` and are refitted per
 fold inside cross-validation.
 
-* :class:`MedianImputer`  -- exact median of finite training values; NULL,
+* :class:`MedianImputer`  -- exact median of finite training values (found
+  with bounded memory, see :mod:`panelforge.operators.quantiles`); NULL,
   NaN and +/-Infinity are replaced by it.
 * :class:`PopulationScaler` -- (x - mean) / population std, std 0 -> 1.
 * :class:`OrdinalCoder` -- NULL -> 'missing'; training values sorted by code
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import finite_or_null
+from panelforge.operators.quantiles import exact_medians
 
 MISSING = "missing"
 
@@ -62,8 +64,8 @@ class MedianImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadabl
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
         cols = self.getInputCols()
-        row = df.agg(*[F.median(finite_or_null(c)).alias(c) for c in cols]).first()
-        medians = [float("nan") if row[c] is None else float(row[c]) for c in cols]
+        found = exact_medians(df, cols)
+        medians = [found[c] for c in cols]
         model = MedianImputerModel()
         model._set(inputCols=cols, stats=medians)
         if self.isDefined("outputCols"):

@@ -217,3 +217,18 @@ def test_holdout_and_folds_do_not_depend_on_partitioning(spark):
         sizes.setdefault(r["label"], []).append(r["count"])
     for counts in sizes.values():
         assert max(counts) - min(counts) <= 1
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    from panelforge.operators.quantiles import exact_medians
+    rnd = random.Random(3)
+    rows = [(rnd.gauss(0, 1), float(rnd.randint(0, 5)), None) for _ in range(20001)]
+    rows += [(float("inf"), float("nan"), None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_medians(df, ["a", "b", "c"], accuracy=1000)
+    a = sorted(r[0] for r in rows if r[0] != float("inf"))
+    b = sorted(r[1] for r in rows if r[1] == r[1])
+    assert got["a"] == (a[(len(a) - 1) // 2] + a[len(a) // 2]) / 2
+    assert got["b"] == (b[(len(b) - 1) // 2] + b[len(b) // 2]) / 2
+    assert got["c"] != got["c"]
