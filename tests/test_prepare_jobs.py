@@ -37,3 +37,18 @@ def test_prepared_broker_dataset(spark, request, which, tmp_path):
     assert_same(got, duck(prepare_sql.PREPARED_BROKER_DATASET_SQL, data_dir),
                 ("stock_code", "date"), rel=1e-9, abs_=1e-12)
     assert os.path.isdir(tmp_path / "b" / "quarantine")
+
+
+def test_rerun_replaces_outputs(spark, sf0001, tmp_path):
+    from panelforge.plans.prepare import prepare_dataset
+    raw = spark.read.parquet(f"{sf0001}/daily_pv.parquet")
+    out = str(tmp_path / "p")
+    first = prepare_dataset(raw, out)
+    again = prepare_dataset(raw, out)
+    assert first.counts == again.counts
+    assert first.counts["model"] == first.counts["train"] + first.counts["valid"] + first.counts["test"]
+    for name in ("train", "valid", "test"):
+        n = spark.read.parquet(again.paths[name]).count()
+        assert n == again.counts[name]
+    assert [r["stock_code"] for r in again.preview] == sorted(r["stock_code"] for r in again.preview)
+    assert len(again.preview) == 5
