@@ -9,17 +9,21 @@ CATEGORIES = ("industry", "market", "size_group")
 _TRAIN = "train AS (SELECT DISTINCT * FROM train_samples)"
 _MEDIANS = "med AS (SELECT " + ", ".join(
     f"median(CASE WHEN isfinite({c}) THEN {c} END) AS {c}" for c in NUMERIC) + " FROM train)"
-_IMPUTE = lambda t: f"SELECT sample_id, " + ", ".join(
-    f"CASE WHEN isfinite({t}.{c}) THEN {t}.{c} ELSE med.{c} END AS {c}" for c in NUMERIC)
 
-IMPUTED_FEATURES_SQL = f"WITH {_TRAIN}, {_MEDIANS} " + _IMPUTE("t") + " FROM test_samples t, med"
 
-_STATS = ("imp AS (" + _IMPUTE("train") + " FROM train, med), st AS (SELECT " + ", ".join(
+def _impute(t: str) -> str:
+    return "SELECT sample_id, " + ", ".join(
+        f"CASE WHEN isfinite({t}.{c}) THEN {t}.{c} ELSE med.{c} END AS {c}" for c in NUMERIC)
+
+
+IMPUTED_FEATURES_SQL = f"WITH {_TRAIN}, {_MEDIANS} " + _impute("t") + " FROM test_samples t, med"
+
+_STATS = ("imp AS (" + _impute("train") + " FROM train, med), st AS (SELECT " + ", ".join(
     f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}"
     for c in NUMERIC) + " FROM imp)")
 
 STANDARDIZED_FEATURES_SQL = (
-    f"WITH {_TRAIN}, {_MEDIANS}, {_STATS}, timp AS (" + _IMPUTE("t") + " FROM test_samples t, med) "
+    f"WITH {_TRAIN}, {_MEDIANS}, {_STATS}, timp AS (" + _impute("t") + " FROM test_samples t, med) "
     "SELECT sample_id, " + ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in NUMERIC)
     + " FROM timp, st")
 
@@ -38,7 +42,7 @@ CATEGORY_CARDINALITY_SQL = f"WITH {_TRAIN} " + " UNION ALL ".join(
     f"AS cardinality FROM train" for c in CATEGORIES)
 
 MODEL_INPUTS_SQL = (
-    f"WITH {_TRAIN}, {_MEDIANS}, {_STATS}, {_VOCAB}, timp AS (" + _IMPUTE("t")
+    f"WITH {_TRAIN}, {_MEDIANS}, {_STATS}, {_VOCAB}, timp AS (" + _impute("t")
     + ", " + ", ".join(f"t.{c}" for c in CATEGORIES) + ", t.Survived FROM test_samples t, med) "
     "SELECT sample_id, [" + ", ".join(f"({c} - m_{c}) / s_{c}" for c in NUMERIC) + ", "
     + ", ".join(f"CAST(COALESCE(v_{c}.code, 0) AS DOUBLE)" for c in CATEGORIES)

@@ -7,7 +7,7 @@ Scores are deduplicated on their key (date, model, stock_code); realised
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import evaluation as ev
@@ -82,10 +82,11 @@ def paired_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.where(F.col("tree").isNotNull() & F.col("neural").isNotNull())
 
 
-def blend(tree, neural, w) -> "F.Column":
-    """w x tree score + (1 - w) x neural score."""
-    return F.col(tree) * w + F.col(neural) * (1 - w) if not isinstance(w, str) \
-        else F.col(tree) * F.col(w) + F.col(neural) * (1 - F.col(w))
+def blend(tree: str, neural: str, w) -> Column:
+    """w x tree score + (1 - w) x neural score; ``w`` is a number or the
+    name of a weight column."""
+    weight = F.col(w) if isinstance(w, str) else F.lit(float(w))
+    return F.col(tree) * weight + F.col(neural) * (1 - weight)
 
 
 def blended_scores(spark: SparkSession, data_dir: str, w: float = 0.6) -> DataFrame:
@@ -112,7 +113,6 @@ def blend_weight_search(spark: SparkSession, data_dir: str, start="2022-01-01",
     expanded = rows.select("y", "tree", "neural", F.explode(weights).alias("w"))
     expanded = expanded.withColumn("score", blend("tree", "neural", "w"))
     aucs = ev.roc_auc(expanded, "score", "y", ["w"]).select("w", "auc")
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("w").asc())
     return aucs.withColumn("best", F.row_number().over(order) == 1)
 

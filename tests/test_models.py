@@ -1,7 +1,6 @@
 """Model jobs: held-out quality, determinism, staged boosting margins and
 request scoring (batch and stream agree)."""
 
-import datetime as dt
 
 import pytest
 from pyspark.ml.functions import vector_to_array
