@@ -21,7 +21,7 @@ from panelforge.operators.normalize import nan_to_null, normalize_panel, split_v
 from panelforge.operators.panel import unique_rows_per_key
 from panelforge.operators.splits import SPLITS, check_cutoffs, split_label
 from panelforge.session import fresh_subdir
-from panelforge.sources.tables import read_table
+from panelforge.sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,15 @@ def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
     return PreparedDataset(result, paths, counts, shapes, preview)
 
 
+def prepare_from_path(spark: SparkSession, panel_path: str, output_dir: str,
+                      train_end="2021-01-01", valid_end="2022-01-01", keep_na: bool = False,
+                      save: bool = True, head: int = 5, fmt: str | None = None) -> PreparedDataset:
+    """Prepare a panel stored as Parquet or CSV at ``panel_path`` (a missing
+    path raises ``FileNotFoundError``)."""
+    raw = read_panel(spark, panel_path, fmt)
+    return prepare_dataset(raw, output_dir, train_end, valid_end, keep_na, save, head)
+
+
 def prepare_vendor_dataset(spark: SparkSession, data_dir: str, train_end="2021-01-01",
                            valid_end="2022-01-01", output_dir: str | None = None) -> DataFrame:
     """Prepared vendor panel: complete feature rows with their split, read

@@ -120,3 +120,26 @@ def test_stream_restart_answers_each_request_once(spark, odd, tmp_path):
     n_ok = scoring.parsed_requests(spark, odd).where("status = 'ok'").count()
     assert 0 < first < len(got)
     assert len(got) == n_ok and got.request_id.is_unique
+
+
+def test_training_job_on_csv_files(spark, sf0001, tmp_path):
+    import os
+
+    from panelforge.plans import training
+    train = spark.read.parquet(f"{sf0001}/train_samples.parquet")
+    test = spark.read.parquet(f"{sf0001}/test_samples.parquet").drop("Survived")
+    train.toPandas().to_csv(tmp_path / "train.csv", index=False)
+    test.toPandas().to_csv(tmp_path / "test.csv", index=False)
+    train.drop("Survived").toPandas().to_csv(tmp_path / "unlabelled.csv", index=False)
+    with pytest.raises(ValueError):
+        training.train_job_from_files(spark, str(tmp_path / "unlabelled.csv"),
+                                      str(tmp_path / "test.csv"), str(tmp_path / "x"))
+    grid = {"num_trees": [20], "max_depth": [5, None], "min_split": [5], "impurity": ["gini"]}
+    preds, report = training.train_job_from_files(
+        spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"), str(tmp_path / "pred"),
+        "forest", grid)
+    assert preds.count() == test.count() and preds.select("sample_id").distinct().count() == test.count()
+    assert report.test_accuracy is None and 0 <= report.holdout_accuracy <= 1
+    assert report.best_params["num_trees"] == 20
+    header = [f for f in os.listdir(tmp_path / "pred") if f.endswith(".csv")]
+    assert header and open(tmp_path / "pred" / header[0]).readline().strip() == "sample_id,Prediction"
