@@ -181,3 +181,30 @@ def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = rank_ic_daily(long, "value", "future_ret", ["feature", "date"])
     return rank_ic_summary(daily, ["feature"]).select(
         "feature", "n_dates", "rank_ic_mean", "rank_ic_std", "rank_ic_ir")
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock: first and last trading day, rows, gap days (panel trading
+    days between its first and last day on which it has no row) and
+    suspended days (no close price and zero volume), on the de-duplicated
+    panel.
+
+    The trading calendar is the panel's distinct dates, numbered once (one
+    row per date, so it is broadcast); a stock's gaps are then arithmetic on
+    the numbers of its first and last day.
+    """
+    from pyspark.sql import Window
+
+    rows = vendor_panel(spark, data_dir).select("stock_code", "date", "close", "volume")
+    calendar = rows.select("date").distinct() \
+        .withColumn("day_no", F.row_number().over(Window.orderBy("date")))
+    per_stock = rows.groupBy("stock_code").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("close").isNull() & (F.col("volume") == 0)).alias("suspended_days"))
+    first = calendar.select(F.col("date").alias("first_date"), F.col("day_no").alias("d0"))
+    last = calendar.select(F.col("date").alias("last_date"), F.col("day_no").alias("d1"))
+    out = per_stock.join(F.broadcast(first), "first_date").join(F.broadcast(last), "last_date")
+    return out.select("stock_code", "first_date", "last_date", "n_rows",
+                      (F.col("d1") - F.col("d0") + 1 - F.col("n_rows")).cast("long").alias("gap_days"),
+                      "suspended_days")

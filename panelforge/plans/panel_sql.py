@@ -187,3 +187,15 @@ SELECT feature, count(*) AS n_dates, avg(rank_ic) AS rank_ic_mean,
     AS rank_ic_ir
 FROM ic WHERE rank_ic IS NOT NULL GROUP BY feature
 """
+
+PANEL_COVERAGE_SQL = WITH_VENDOR_PANEL + """,
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM (SELECT DISTINCT date FROM uniq)),
+s AS (
+  SELECT stock_code, min(date) AS first_date, max(date) AS last_date, count(*) AS n_rows,
+    count(*) FILTER (WHERE close IS NULL AND volume = 0) AS suspended_days
+  FROM uniq GROUP BY stock_code
+)
+SELECT s.stock_code, s.first_date, s.last_date, s.n_rows,
+  CAST(c1.day_no - c0.day_no + 1 - s.n_rows AS BIGINT) AS gap_days, s.suspended_days
+FROM s JOIN cal c0 ON c0.date = s.first_date JOIN cal c1 ON c1.date = s.last_date
+"""

@@ -20,6 +20,7 @@ CASES = [
     (panel.panel_key_check, panel_sql.PANEL_KEY_CHECK_SQL, ("stock_code", "date")),
     (panel.panel_with_categories, panel_sql.PANEL_WITH_CATEGORIES_SQL, ("stock_code", "date")),
     (panel.feature_rank_ic, panel_sql.FEATURE_RANK_IC_SQL, ("feature",)),
+    (panel.panel_coverage, panel_sql.PANEL_COVERAGE_SQL, ("stock_code",)),
 ]
 
 
