@@ -208,3 +208,27 @@ def blended_backtest(spark: SparkSession, data_dir: str, q: float = 0.8,
     s = pairs.select("date", "stock_code", blend("tree", "neural", w).alias("pred_prob"))
     curve = pf.wealth_curve(_quantile_daily(spark, data_dir, s, q))
     return curve.select(*CURVE_COLUMNS, F.lit(w).alias("w"))
+
+
+def selection_turnover(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
+    """Day-to-day turnover of each model's top-quantile selection: for every
+    date after a model's first, the stocks selected, how many were also
+    selected on the model's previous scored date, and turnover = 1 - kept
+    share. It is the trading cost side of the quantile backtests.
+
+    The previous date comes from each model's date list (one row per date,
+    broadcast); selections are matched to the previous day's selections
+    with one equi-join on (model, stock_code, date).
+    """
+    s = signal_scores(spark, data_dir).select("model", "date", "stock_code", "pred_prob")
+    picks = pf.top_quantile_flags(s, "pred_prob", q, ["model", "date"]) \
+        .where(F.col("selected") == 1).select("model", "date", "stock_code")
+    dates = s.select("model", "date").distinct().withColumn(
+        "prev_date", F.lag("date").over(Window.partitionBy("model").orderBy("date")))
+    today = picks.join(F.broadcast(dates), ["model", "date"])
+    before = picks.select("model", "stock_code", F.col("date").alias("prev_date"),
+                          F.lit(1).alias("_held"))
+    joined = today.join(before, ["model", "stock_code", "prev_date"], "left")
+    out = joined.where(F.col("prev_date").isNotNull()).groupBy("model", "date").agg(
+        F.count(F.lit(1)).alias("n_selected"), F.count("_held").alias("n_kept"))
+    return out.withColumn("turnover", 1 - F.col("n_kept") / F.col("n_selected"))

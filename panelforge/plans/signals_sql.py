@@ -281,3 +281,20 @@ SELECT date, daily_ret, cumulative_ret, drawdown,
   min(drawdown) OVER () AS max_drawdown, (SELECT w FROM bw) AS w
 FROM curve1
 """
+
+SELECTION_TURNOVER_SQL = WITH_SCORES + """,
+flag AS (
+  SELECT s.*, quantile_cont(pred_prob, 0.8) OVER (PARTITION BY model, date) AS th FROM scores s
+),
+picks AS (SELECT model, date, stock_code FROM flag WHERE pred_prob >= th),
+dates AS (
+  SELECT model, date, lag(date) OVER (PARTITION BY model ORDER BY date) AS prev_date
+  FROM (SELECT DISTINCT model, date FROM scores)
+)
+SELECT p.model, p.date, count(*) AS n_selected, count(y.stock_code) AS n_kept,
+  1 - count(y.stock_code) / count(*) AS turnover
+FROM picks p JOIN dates d USING (model, date)
+LEFT JOIN picks y ON y.model = p.model AND y.stock_code = p.stock_code AND y.date = d.prev_date
+WHERE d.prev_date IS NOT NULL
+GROUP BY p.model, p.date
+"""

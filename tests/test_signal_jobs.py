@@ -18,6 +18,7 @@ CASES = [
     (signals.top_k_backtest, signals_sql.TOP_K_BACKTEST_SQL, ("date",)),
     (signals.model_portfolio_comparison, signals_sql.MODEL_PORTFOLIO_COMPARISON_SQL, ("model",)),
     (signals.blended_backtest, signals_sql.BLENDED_BACKTEST_SQL, ("date",)),
+    (signals.selection_turnover, signals_sql.SELECTION_TURNOVER_SQL, ("model", "date")),
 ]
 
 
