@@ -16,6 +16,18 @@ from panelforge.plans.samples import (CATEGORIES, KEY, NUMERIC, TARGET, rows_to_
 SCORE_COLUMNS = (KEY, "prob", "prediction")
 
 
+def select_features(df: DataFrame, target: str = TARGET, key: str = KEY, features=None):
+    """Model inputs of a labelled table: ``features`` if given, else every
+    column but the key and the target. Returns ``(numeric, categorical)``
+    names; numeric columns become doubles, anything else a category."""
+    from pyspark.sql.types import NumericType
+
+    names = list(features) if features else [c for c in df.columns if c not in (key, target)]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = [c for c in names if isinstance(types[c], NumericType)]
+    return numeric, [c for c in names if c not in numeric]
+
+
 def labelled(df: DataFrame) -> DataFrame:
     return df.withColumn(md.LABEL, F.col(TARGET).cast("double"))
 
@@ -28,18 +40,19 @@ def score_rows(model, rows: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.when(F.col("prob") > 0.5, 1).otherwise(0).cast("long"))
 
 
-def forest_pipeline(num_trees=100, max_depth=10, min_instances=1, impurity="gini", seed=42):
+def forest_pipeline(num_trees=100, max_depth=10, min_instances=1, impurity="gini", seed=42,
+                    numeric=NUMERIC, categories=CATEGORIES):
     """Class-balanced random forest over imputed numerics and coded categories."""
-    return md.tree_pipeline(NUMERIC, CATEGORIES,
+    return md.tree_pipeline(numeric, categories,
                             md.random_forest(num_trees, max_depth, min_instances, impurity, seed))
 
 
 def boosted_pipeline(max_iter=100, step_size=0.1, max_depth=5, min_instances=20, seed=42,
-                     balanced=True, feature_fraction=None):
+                     balanced=True, feature_fraction=None, numeric=NUMERIC, categories=CATEGORIES):
     """Boosted binary trees (class-balanced unless told otherwise). At least
     20 rows per leaf unless told otherwise, the usual default of leaf-wise
     boosting libraries."""
-    return md.tree_pipeline(NUMERIC, CATEGORIES,
+    return md.tree_pipeline(numeric, categories,
                             md.boosted_trees(max_iter, step_size, max_depth, min_instances, seed,
                                              feature_fraction), balanced)
 
