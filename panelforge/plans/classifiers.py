@@ -97,12 +97,18 @@ def neural_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy and F1 (at prob >= 0.5) of the logistic, forest,
     boosted and neural models on the labelled rows to predict."""
+    from concurrent.futures import ThreadPoolExecutor
+
     train = labelled(training_rows(spark, data_dir)).cache()
     test = rows_to_predict(spark, data_dir).where(F.col(TARGET).isNotNull())
+    candidates = (("logistic", logistic_pipeline()), ("forest", forest_pipeline()),
+                  ("boosted", boosted_pipeline()), ("neural", neural_pipeline()))
+    # the four fits are independent: run them concurrently on driver threads
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        fitted = list(pool.map(lambda c: (c[0], c[1].fit(train)), candidates))
     scored = None
-    for name, pipe in (("logistic", logistic_pipeline()), ("forest", forest_pipeline()),
-                       ("boosted", boosted_pipeline()), ("neural", neural_pipeline())):
-        part = score_rows(pipe.fit(train), test).select(
+    for name, model in fitted:
+        part = score_rows(model, test).select(
             F.lit(name).alias("model"), "prob", F.col(TARGET).alias("y"))
         scored = part if scored is None else scored.unionByName(part)
     return ev.binary_metrics(scored, "prob", "y", ["model"])

@@ -10,6 +10,7 @@ compact Parquet instead of recomputing the windows.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,11 @@ def train_panel_classifier(spark: SparkSession, data_dir: str, train_end="2021-0
                                train_end, valid_end)
     splits = {s: spark.read.parquet(prepared.paths[s]).withColumn(md.LABEL, F.col("y").cast("double"))
               for s in ("train", "valid", "test")}
-    fitted = {name: pipe.fit(splits["train"]) for name, pipe in panel_candidates().items()}
+    # independent candidates: fitted concurrently on driver threads
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = {name: pool.submit(pipe.fit, splits["train"])
+                for name, pipe in panel_candidates().items()}
+        fitted = {name: job.result() for name, job in jobs.items()}
     valid_auc = {name: _auc(m, splits["valid"]) for name, m in fitted.items()}
     best = max(valid_auc, key=lambda k: (valid_auc[k] if valid_auc[k] is not None else -1.0))
     model = fitted[best]

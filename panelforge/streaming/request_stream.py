@@ -1,9 +1,13 @@
 """Structured Streaming scoring of the request log.
 
 The log is read as a file stream. Each request id is answered once: a
-stateful de-duplication keyed by ``request_id`` (state bounded by an
-event-time watermark on ``received_at``) drops retries and repeats before
-anything is parsed. Every micro-batch then validates bodies, scores the
+stateful de-duplication keyed by ``request_id`` drops retries and repeats
+before anything is parsed. By default the state keeps every id seen, which
+is exact whatever the delay of a retry (state is partitioned by id across
+the shuffle partitions; the RocksDB state store keeps it on disk). With
+``dedupe_horizon`` the state is bounded by an event-time watermark on
+``received_at`` instead, and a retry later than the horizon is answered
+again. Every micro-batch then validates bodies, scores the
 valid ones with the saved blend, and writes answers and quarantined
 requests to folders named by batch id: a batch replayed after a restart
 overwrites its own folder, so the output holds each answer exactly once.
@@ -23,7 +27,7 @@ REQUEST_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp,
 
 def start_request_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str,
                          file_glob: str = "score_requests*.parquet",
-                         dedupe_horizon: str = "2 days", available_now: bool = True):
+                         dedupe_horizon: str | None = None, available_now: bool = True):
     """Start the scoring stream; returns the ``StreamingQuery``.
 
     ``work_dir`` holds ``checkpoint``, ``answers`` and ``quarantine``;
@@ -33,8 +37,11 @@ def start_request_stream(spark: SparkSession, source_dir: str, model_dir: str, w
     stream = (spark.readStream.schema(REQUEST_SCHEMA)
               .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
               .parquet(source_dir))
-    unique = stream.withWatermark("received_at", dedupe_horizon) \
-        .dropDuplicatesWithinWatermark(["request_id"])
+    if dedupe_horizon:
+        unique = stream.withWatermark("received_at", dedupe_horizon) \
+            .dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        unique = stream.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int):
         parsed = _parse(batch).persist()

@@ -143,3 +143,20 @@ def test_training_job_on_csv_files(spark, sf0001, tmp_path):
     assert report.best_params["num_trees"] == 20
     header = [f for f in os.listdir(tmp_path / "pred") if f.endswith(".csv")]
     assert header and open(tmp_path / "pred" / header[0]).readline().strip() == "sample_id,Prediction"
+
+
+def test_model_comparison(spark, sf001):
+    got = {r["model"]: r for r in classifiers.model_comparison(spark, sf001).collect()}
+    n = samples.rows_to_predict(spark, sf001).where("Survived IS NOT NULL").count()
+    assert set(got) == {"logistic", "forest", "boosted", "neural"}
+    for r in got.values():
+        assert r["n_rows"] == n and r["auc"] >= 0.75 and 0 <= r["accuracy"] <= 1
+
+
+def test_panel_classifier(spark, sf001, tmp_path):
+    from panelforge.plans import panel_model
+    out = panel_model.train_panel_classifier(spark, sf001, work_dir=str(tmp_path / "w")).cache()
+    assert out.where((F.col("prob_up") < 0) | (F.col("prob_up") > 1)).count() == 0
+    assert out.where(F.col("date") < F.lit("2022-01-01").cast("timestamp_ntz")).count() == 0
+    assert ev.roc_auc(out, "prob_up", "y").first()["auc"] >= 0.52
+    assert (tmp_path / "w" / "model").is_dir()
