@@ -160,3 +160,23 @@ def test_panel_classifier(spark, sf001, tmp_path):
     assert out.where(F.col("date") < F.lit("2022-01-01").cast("timestamp_ntz")).count() == 0
     assert ev.roc_auc(out, "prob_up", "y").first()["auc"] >= 0.52
     assert (tmp_path / "w" / "model").is_dir()
+
+
+def test_forest_grid_search_ranks_and_saves(spark, sf0001, tmp_path):
+    from panelforge.plans import training
+    grid = {"num_trees": [10, 20], "max_depth": [None, 5], "min_split": [5], "impurity": ["gini"]}
+    out = training.forest_grid_search(spark, sf0001, grid, str(tmp_path / "best")).toPandas()
+    assert len(out) == 4 and out.best.sum() == 1
+    assert out.loc[out.best, "mean_auc"].iloc[0] == out.mean_auc.max()
+    assert out.max_depth.isna().sum() == 2
+    assert (tmp_path / "best" / "stages").is_dir()
+
+
+def test_attribution_is_efficient(spark, sf0001):
+    from panelforge.plans import explain
+    df = explain.forest_attribution(spark, sf0001, n_perm=4, n_background=2).toPandas()
+    n = samples.rows_to_predict(spark, sf0001).count()
+    assert df.sample_id.nunique() == n and len(df) == n * 11
+    g = df.groupby("sample_id").agg(s=("contribution", "sum"), score=("score", "first"),
+                                     base=("base", "first"))
+    assert (g.s - (g.score - g.base)).abs().max() < 1e-9
