@@ -18,8 +18,13 @@ def unique_rows_per_key(df: DataFrame, keys=KEY, cluster_by: str | None = "stock
     aggregate of the smallest and largest row per key. When ``cluster_by`` is
     given the input is hash-partitioned on it first: the aggregate and the
     later per-stock windows then share that single shuffle.
+
+    Rows with a NULL key (an unparsable date, a missing code) cannot be
+    placed in a series and are dropped.
     """
     keys = list(keys)
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     others = [c for c in df.columns if c not in keys]
     if cluster_by:
         df = df.repartition(cluster_by)

@@ -126,7 +126,8 @@ def test_median_label_skips_missing(spark):
 
 def test_repeats_and_conflicts(spark):
     df = spark.createDataFrame([("A", day(0), 1.0), ("A", day(0), 1.0), ("B", day(0), 1.0),
-                                ("B", day(0), 2.0), ("C", day(0), None), ("C", day(0), None)],
+                                ("B", day(0), 2.0), ("C", day(0), None), ("C", day(0), None),
+                                ("D", None, 1.0), (None, day(0), 1.0)],
                                "stock_code string, date timestamp_ntz, close double")
     got = sorted(r["stock_code"] for r in unique_rows_per_key(df).collect())
     assert got == ["A", "C"]
