@@ -29,7 +29,11 @@ def select_features(df: DataFrame, target: str = TARGET, key: str = KEY, feature
 
 
 def labelled(df: DataFrame) -> DataFrame:
-    return df.withColumn(md.LABEL, F.col(TARGET).cast("double"))
+    """Training rows with the numeric ``label``, sorted by key inside each
+    partition: rows arriving from a shuffle have no stable order, and seeded
+    learners (bootstrap samples, feature subsets) draw by position."""
+    out = df.withColumn(md.LABEL, F.col(TARGET).cast("double"))
+    return out.sortWithinPartitions(KEY) if KEY in df.columns else out
 
 
 def score_rows(model, rows: DataFrame) -> DataFrame:
