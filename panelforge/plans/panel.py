@@ -162,7 +162,7 @@ def panel_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry and size group from the stock master on every panel key.
 
-    The master holds one row per listed stock (a bounded reference table), so
+    The master holds one row per listed stock (a bounded lookup table), so
     the left join lets adaptive execution broadcast it when small.
     """
     keys = vendor_panel(spark, data_dir).select("stock_code", "date", "market")
