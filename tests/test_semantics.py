@@ -233,3 +233,17 @@ def test_exact_medians_match_brute_force(spark):
     assert got["a"] == (a[(len(a) - 1) // 2] + a[len(a) // 2]) / 2
     assert got["b"] == (b[(len(b) - 1) // 2] + b[len(b) // 2]) / 2
     assert got["c"] != got["c"]
+
+
+def test_grouped_auc_matches_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(g, rnd.randint(0, 1), round(rnd.random(), 2)) for g in ("m1", "m2", "m3")
+            for _ in range(700)]
+    df = spark.createDataFrame(rows, "g string, label long, score double")
+    got = {r["g"]: r["auc"] for r in ev.roc_auc(df, groups=["g"]).collect()}
+    for g in ("m1", "m2", "m3"):
+        pos = [s for gg, y, s in rows if gg == g and y == 1]
+        neg = [s for gg, y, s in rows if gg == g and y == 0]
+        brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+        assert got[g] == pytest.approx(brute, abs=1e-12)
