@@ -13,7 +13,7 @@ from panelforge.llm.columns import renamed, whole_texts
 from panelforge.llm.edit_search import PassageFinder
 from panelforge.sources.tables import read_table
 
-CHARS_PER_EDIT = 16   # about six edits per hundred characters
+CHARS_PER_EDIT = 12   # eight edits per hundred characters
 LEAST_CHARS = 40
 BLOCK_CHARS = 2_000_000
 
