@@ -149,7 +149,7 @@ class BatchEncoder:
             self.known = {}
         if not self.known:
             self.known = {text: self.value(np.array([i])) for text, i in self.table.specials.items()}
-        new = list(set().union(*split) - self.known.keys())
+        new = [piece for piece in set().union(*split) if piece not in self.known]
         if new:
             ids = merge_all(self.table, [piece.encode("utf-8", "replace") for piece in new])
             self.known.update(zip(new, map(self.value, ids)))

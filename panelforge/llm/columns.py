@@ -6,11 +6,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.session import shared_dir
 
 
 RUN_CHARS = 4_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -20,6 +22,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(saved_rows: DataFrame) -> DataFrame:
+    """Hint to broadcast a saved table of a few numbers per row if it has at most
+    a million rows; a larger one is joined by a shuffle."""
+    small = saved_rows.count() <= BROADCAST_ROWS
+    return F.broadcast(saved_rows) if small else saved_rows
+
+
 def renamed(df: DataFrame, **wanted: str) -> DataFrame:
     """Only the ``wanted`` columns of ``df``, under the operator's own names.
 

@@ -54,7 +54,7 @@ class ToxicityModel:
         words = [distinct_words(text) for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(set().union(*words) - known.keys())
+        new = [word for word in set().union(*words) if word not in known]
         known.update(zip(new, self.machine.margins(new).tolist()))
         known[""] = -10.0
         return [max((known[word], word) for word in found or ("",)) for found in words]
