@@ -18,7 +18,7 @@ import regex
 # The byte-level split pattern that goes with the vocabulary file.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int64).max
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 
 def latin_pattern() -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelforge.session import shared_dir
 
 
-RUN_CHARS = 4_000_000
+RUN_CHARS = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 

@@ -9,7 +9,7 @@ import numpy as np
 SHINGLE_WORDS = 4
 UNIVERSE = 1 << 20
 ROWS, BANDS = 6, 42    # two sets with similarity 0.8 miss each other 3 times in a million
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 SHINGLES_AT_ONCE = 4096
 
 

@@ -20,7 +20,7 @@ TRAINING_ROWS = 20_000
 FOLDS, HELD_OUT = 5, 0
 INSULTS, OTHERS = 400, 3_000   # words to learn from, at most
 LANDMARKS = 120
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 PUNCTUATION = "\"'.,;:!?()[]{}*|"
 SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
