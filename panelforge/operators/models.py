@@ -91,8 +91,28 @@ def dense_pipeline(numeric, categories, classifier) -> Pipeline:
         classifier])
 
 
+class _BinPerCategory:
+    """Tree learner with at least one bin for each value of its widest category."""
+
+    def _fit(self, df: DataFrame):
+        attrs = df.schema[self.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {})
+        widest = max([a.get("num_vals") or len(a.get("vals", ())) for a in attrs.get("nominal", [])],
+                     default=0)
+        if widest > self.getMaxBins():
+            return self.copy({self.maxBins: widest})._fit(df)
+        return super()._fit(df)
+
+
+class ForestClassifier(_BinPerCategory, RandomForestClassifier):
+    pass
+
+
+class BoostedClassifier(_BinPerCategory, GBTClassifier):
+    pass
+
+
 def random_forest(num_trees=100, max_depth=10, min_instances=1, impurity="gini", seed=42):
-    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity,
+    return ForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity,
                                   minInstancesPerNode=min_instances, seed=seed,
                                   featureSubsetStrategy="sqrt", labelCol=LABEL,
                                   featuresCol=FEATURES)
@@ -100,7 +120,7 @@ def random_forest(num_trees=100, max_depth=10, min_instances=1, impurity="gini",
 
 def boosted_trees(max_iter=100, step_size=0.1, max_depth=5, min_instances=1, seed=42,
                   feature_fraction: float | None = None, subsampling: float = 1.0):
-    clf = GBTClassifier(maxIter=max_iter, stepSize=step_size, maxDepth=max_depth,
+    clf = BoostedClassifier(maxIter=max_iter, stepSize=step_size, maxDepth=max_depth,
                         minInstancesPerNode=min_instances, seed=seed, labelCol=LABEL,
                         featuresCol=FEATURES, subsamplingRate=subsampling)
     if feature_fraction is not None:

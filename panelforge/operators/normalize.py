@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, NumericType, StringType,
+from pyspark.sql.types import (DateType, DoubleType, FloatType, StringType,
                                TimestampNTZType, TimestampType)
 
 from panelforge.functions.codes import market_from_code
@@ -65,23 +65,36 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return df
 
 
-def parse_date(c: Column, dtype, date_format: str = "yyyy-MM-dd") -> Column:
-    """Strict conversion to timestamp_ntz; unparsable text gives NULL."""
+def read_day(c: Column, dtype, date_format: str = "yyyy-MM-dd") -> Column:
+    """Day as timestamp_ntz, NULL if it can't be read. Text may be an ISO date
+    or timestamp or have ``date_format``."""
     if isinstance(dtype, TimestampNTZType):
         return c
     if isinstance(dtype, (TimestampType, DateType)):
         return c.cast("timestamp_ntz")
     text = F.trim(c.cast("string"))
-    parsed = F.try_to_timestamp(text, F.lit(date_format))
-    return parsed.cast("date").cast("timestamp_ntz")
+    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}([ T].*)?$"), text.try_cast("timestamp_ntz"))
+    given = F.try_to_timestamp(text, F.lit(date_format)).cast("timestamp_ntz")
+    return F.coalesce(given, iso).cast("date").cast("timestamp_ntz")
+
+
+def parse_date(c: Column, dtype, date_format: str = "yyyy-MM-dd") -> Column:
+    """As :func:`read_day`, but text that is neither empty nor a date fails the
+    job, so that no row is lost without a word."""
+    day = read_day(c, dtype, date_format)
+    if not isinstance(dtype, StringType):
+        return day
+    unreadable = (F.length(F.trim(c)) > 0) & day.isNull()
+    return F.when(unreadable, F.raise_error(F.concat(F.lit("Unreadable date: "), c))) \
+        .otherwise(day)
 
 
 def coerce_types(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Typed keys and measures.
 
-    ``date`` becomes timestamp_ntz, ``stock_code`` text, and every numeric
-    column (and ``close`` / ``volume`` whatever their type) a double with NaN
-    and unparsable values as NULL.
+    ``date`` becomes timestamp_ntz, ``stock_code`` text, and ``close``,
+    ``volume`` and every floating-point column a double with NaN and unparsable
+    values as NULL. Other columns, such as whole numbers, keep their type.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     out = {
@@ -91,7 +104,7 @@ def coerce_types(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
     for name, dtype in types.items():
         if name in out:
             continue
-        if name in ("close", "volume") or isinstance(dtype, NumericType):
+        if name in ("close", "volume") or isinstance(dtype, (FloatType, DoubleType)):
             out[name] = coerce_double(F.col(name), dtype)
     return df.withColumns(out)
 
@@ -150,7 +163,7 @@ def split_valid_dates(df: DataFrame, raw_date_col: str = "trade_date",
     ``reason`` ('missing_date' or 'invalid_date').
     """
     text = F.trim(F.col(raw_date_col).cast("string"))
-    parsed = parse_date(F.col(raw_date_col), StringType(), date_format)
+    parsed = read_day(F.col(raw_date_col), StringType(), date_format)
     reason = (F.when(F.col(raw_date_col).isNull() | (text == ""), F.lit("missing_date"))
               .when(parsed.isNull(), F.lit("invalid_date")))
     tagged = df.withColumn("_reason", reason)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import evaluation as ev
 from panelforge.operators import models as md
+from panelforge.operators.sampling import fixed_layout
 from panelforge.plans.samples import (CATEGORIES, KEY, NUMERIC, TARGET, rows_to_predict,
                                       training_rows)
 
@@ -29,11 +30,11 @@ def select_features(df: DataFrame, target: str = TARGET, key: str = KEY, feature
 
 
 def labelled(df: DataFrame) -> DataFrame:
-    """Training rows with the numeric ``label``, sorted by key inside each
-    partition: rows arriving from a shuffle have no stable order, and seeded
-    learners (bootstrap samples, feature subsets) draw by position."""
+    """Training rows with the numeric ``label``, laid out by key alone: seeded
+    learners draw their samples by partition and position, so the layout must
+    not depend on the session's number of shuffle partitions."""
     out = df.withColumn(md.LABEL, F.col(TARGET).cast("double"))
-    return out.sortWithinPartitions(KEY) if KEY in df.columns else out
+    return fixed_layout(out, KEY) if KEY in df.columns else out
 
 
 def score_rows(model, rows: DataFrame) -> DataFrame:

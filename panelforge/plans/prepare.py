@@ -20,7 +20,7 @@ from panelforge.operators.features import LABEL_COLUMNS, NUMERIC_FEATURES, build
 from panelforge.operators.normalize import nan_to_null, normalize_panel, split_valid_dates
 from panelforge.operators.panel import unique_rows_per_key
 from panelforge.operators.splits import SPLITS, check_cutoffs, split_label
-from panelforge.session import fresh_subdir
+from panelforge.session import job_dir
 from panelforge.sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
                     head: int = 5, normalize=None) -> PreparedDataset:
     """Normalise ``raw``, build features, drop incomplete rows (unless
     ``keep_na``), tag time splits and write ``features``, ``train``,
-    ``valid`` and ``test`` under ``output_dir`` (replacing earlier output).
+    ``valid`` and ``test`` under ``output_dir`` (replacing earlier output),
+    with a ``report`` of row and column counts and a ``preview``.
 
     ``normalize`` maps the raw rows to the canonical panel (default:
     :func:`normalize_panel` with NaN as NULL); repeated keys are resolved
@@ -81,6 +82,11 @@ def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
               "model": len(columns)}
     preview = result.orderBy("stock_code", "date").limit(head).collect()
     log.info("stage rows %s, columns %s", counts, shapes)
+    report = [(stage, n, shapes.get(stage)) for stage, n in counts.items()]
+    paths |= {"report": f"{output_dir}/report", "preview": f"{output_dir}/preview"}
+    spark.createDataFrame(report, "stage string, n_rows long, n_columns int") \
+        .write.mode("overwrite").parquet(paths["report"])
+    spark.createDataFrame(preview, result.schema).write.mode("overwrite").parquet(paths["preview"])
     return PreparedDataset(result, paths, counts, shapes, preview)
 
 
@@ -97,7 +103,7 @@ def prepare_vendor_dataset(spark: SparkSession, data_dir: str, train_end="2021-0
                            valid_end="2022-01-01", output_dir: str | None = None) -> DataFrame:
     """Prepared vendor panel: complete feature rows with their split, read
     back from the written ``features`` output."""
-    out = output_dir or fresh_subdir(spark, "prepared-daily-pv")
+    out = output_dir or job_dir(spark, "prepared-daily-pv")
     raw = read_table(spark, data_dir, "daily_pv")
     return prepare_dataset(raw, out, train_end, valid_end).features
 
@@ -117,9 +123,13 @@ def normalize_broker_rows(raw: DataFrame):
     return normalize_panel(good).select(*BROKER_COLUMNS), bad
 
 
-def normalized_broker_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical rows of the broker export; invalid dates left out."""
-    rows, _ = normalize_broker_rows(read_table(spark, data_dir, "broker_panel"))
+def normalized_broker_panel(spark: SparkSession, data_dir: str,
+                            output_dir: str | None = None) -> DataFrame:
+    """Canonical rows of the broker export. Rows with a missing or invalid date
+    are written to ``quarantine`` with the reason."""
+    rows, bad = normalize_broker_rows(read_table(spark, data_dir, "broker_panel"))
+    out = output_dir or job_dir(spark, "normalized-broker")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return rows
 
 
@@ -133,7 +143,7 @@ def prepare_broker_dataset(spark: SparkSession, data_dir: str, train_end="2021-0
                            valid_end="2022-01-01", output_dir: str | None = None) -> DataFrame:
     """Prepared broker panel; rows with invalid dates are written to a
     ``quarantine`` output with their reason."""
-    out = output_dir or fresh_subdir(spark, "prepared-broker")
+    out = output_dir or job_dir(spark, "prepared-broker")
     raw = read_table(spark, data_dir, "broker_panel")
     _, bad = normalize_broker_rows(raw)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")

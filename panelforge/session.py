@@ -39,9 +39,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when the session names one.
-    Only when it is unset (a local session, as in tests) a fresh folder is
-    created and registered as the checkpoint directory.
+    Uses the cluster's ``spark.checkpoint.dir`` when the session names one. If
+    it is unset, a local session gets a fresh folder of its own; on a cluster
+    that would scatter the files over its machines, so there it is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -51,12 +51,19 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="panelforge-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of one job's outputs; each run replaces them."""
+    return f"{shared_dir(spark)}/{name}"
+
+
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,7 +4,8 @@ The log is read as a file stream. Each request id is answered once: a
 stateful de-duplication keyed by ``request_id`` drops retries and repeats
 before anything is parsed. By default the state keeps every id seen, which
 is exact whatever the delay of a retry (state is partitioned by id across
-the shuffle partitions; the RocksDB state store keeps it on disk). With
+the shuffle partitions; the RocksDB state store, which the stream asks for,
+keeps it on disk). With
 ``dedupe_horizon`` the state is bounded by an event-time watermark on
 ``received_at`` instead, and a retry later than the horizon is answered
 again. Every micro-batch then validates bodies, scores the
@@ -18,25 +19,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.plans.scoring import BlendedModel, _parse, answers, fit_blend
+from panelforge.plans.scoring import (BlendedModel, _parse, answers, fit_blend,
+                                      rejected_requests)
 from panelforge.session import fresh_subdir
 
 REQUEST_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, "
                   "stock_code string, payload string")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_request_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str,
-                         file_glob: str = "score_requests*.parquet",
+                         table: str = "score_requests", files_per_batch: int | None = None,
                          dedupe_horizon: str | None = None, available_now: bool = True):
     """Start the scoring stream; returns the ``StreamingQuery``.
 
+    The log is ``{source_dir}/{table}.parquet``, one file or a folder of part
+    files. A micro-batch takes all new files, or ``files_per_batch`` of them.
+
     ``work_dir`` holds ``checkpoint``, ``answers`` and ``quarantine``;
     restarting with the same folder resumes from the saved progress.
     """
     model = BlendedModel.load(model_dir)
-    stream = (spark.readStream.schema(REQUEST_SCHEMA)
-              .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
-              .parquet(source_dir))
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may name a file as well as a folder.
+    stream = reader.parquet(f"{source_dir.rstrip('/')}/{table}[.]parquet")
     if dedupe_horizon:
         unique = stream.withWatermark("received_at", dedupe_horizon) \
             .dropDuplicatesWithinWatermark(["request_id"])
@@ -47,9 +59,7 @@ def start_request_stream(spark: SparkSession, source_dir: str, model_dir: str, w
         parsed = _parse(batch).persist()
         answers(model, parsed).write.mode("overwrite").parquet(
             f"{work_dir}/answers/batch={batch_id}")
-        parsed.where(F.col("status") != "ok").select("request_id", "received_at", "status") \
-            .withColumnRenamed("status", "reason") \
-            .write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
+        rejected_requests(batch).write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
         parsed.unpersist()
 
     writer = unique.writeStream.foreachBatch(handle) \

@@ -95,26 +95,25 @@ def test_batch_and_stream_answer_each_request_once(spark, odd, tmp_path):
     assert (m.prob_up_x - m.prob_up_y).abs().max() < 1e-12
     assert ((m.prob_up_x >= 0.5).astype(int) == m.label_x).all()
     q = spark.read.parquet(str(tmp_path / "stream" / "quarantine"))
+    assert q.where("payload is null").isEmpty()
     assert q.count() == parsed.where("status != 'ok'").count()
 
 
 def test_stream_restart_answers_each_request_once(spark, odd, tmp_path):
     raw = spark.read.parquet(f"{odd}/score_requests.parquet")
     cut = raw.selectExpr("percentile_approx(received_at, 0.5) AS t").first()["t"]
-    src = tmp_path / "src"
-    src.mkdir()
+    src = tmp_path / "src" / "score_requests.parquet"  # a table of several part files
+    src.mkdir(parents=True)
     first_half = raw.where(F.col("received_at") <= F.lit(cut)).toPandas()
     first_half.to_parquet(src / "requests_1.parquet", coerce_timestamps="us")
     model_dir = scoring.fit_blend(spark, odd, str(tmp_path / "model"))
     work = str(tmp_path / "work")
-    q = request_stream.start_request_stream(spark, str(src), model_dir, work,
-                                            file_glob="*.parquet")
+    q = request_stream.start_request_stream(spark, str(src.parent), model_dir, work)
     q.awaitTermination()
     first = request_stream.read_answers(spark, work).count()
     second_half = raw.where(F.col("received_at") > F.lit(cut)).toPandas()
     second_half.to_parquet(src / "requests_2.parquet", coerce_timestamps="us")
-    q = request_stream.start_request_stream(spark, str(src), model_dir, work,
-                                            file_glob="*.parquet")
+    q = request_stream.start_request_stream(spark, str(src.parent), model_dir, work)
     q.awaitTermination()
     got = request_stream.read_answers(spark, work).toPandas()
     n_ok = scoring.parsed_requests(spark, odd).where("status = 'ok'").count()
