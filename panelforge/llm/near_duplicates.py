@@ -12,7 +12,7 @@ from panelforge.llm.minhash import CirculantMinHash, Shingler
 from panelforge.sources.tables import read_table
 
 SIMILAR_PERCENT = 80
-GROUP_SHINGLES = 2_000_000   # most shingles that are compared in one go, about
+GROUP_SHINGLES = 100_000   # most shingles that are compared in one go, about
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
