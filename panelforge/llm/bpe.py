@@ -18,7 +18,7 @@ import regex
 # The byte-level split pattern that goes with the vocabulary file.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int64).max
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 
 
 def latin_pattern() -> str:
@@ -87,25 +87,25 @@ def _alternate(hits: np.ndarray) -> np.ndarray:
     return index[(index - run_start) % 2 == 0]
 
 
-def merge_all(table: MergeTable, pieces: list[bytes]) -> list[np.ndarray]:
-    """Token ids of each non-empty piece."""
+def merge_all(table: MergeTable, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all (non-empty) pieces end to end, and how many each has."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     ids = table.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
     owner = np.repeat(np.arange(len(pieces)), lengths)
-    done: list = [None] * len(pieces)
+    done_ids, done_owners = [ids[:0]], [owner[:0]]
     last = np.diff(owner, append=-1) != 0
     ranks = np.where(last, NO_RANK, table.rank(ids, np.append(ids[1:], 0)))
     while len(ids):
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         lowest = np.minimum.reduceat(ranks, starts)
         sizes = np.diff(starts, append=len(ids))
-        finished = lowest == NO_RANK
-        for at, size in zip(starts[finished], sizes[finished]):
-            done[owner[at]] = ids[at:at + size].copy()
         lowest = np.repeat(lowest, sizes)
-        at = _alternate((ranks == lowest) & (lowest != NO_RANK))
+        finished = lowest == NO_RANK
+        done_ids.append(ids[finished])
+        done_owners.append(owner[finished])
+        at = _alternate((ranks == lowest) & ~finished)
         ids[at] = table.merged[ranks[at]]
-        keep = lowest != NO_RANK
+        keep = ~finished
         keep[at + 1] = False
         # Only pairs that touch a merged symbol have a new rank.
         fresh = np.zeros(len(ids), bool)
@@ -117,18 +117,24 @@ def merge_all(table: MergeTable, pieces: list[bytes]) -> list[np.ndarray]:
         right = np.minimum(at + 1, len(ids) - 1)
         inner = (right > at) & (owner[right] == owner[at])
         ranks[at] = np.where(inner, table.rank(ids[at], ids[right]), NO_RANK)
-    return done
+    owner = np.concatenate(done_owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(done_ids)[order], np.bincount(owner, minlength=len(pieces))
+
+
+def id_counts(ids: np.ndarray, counts: np.ndarray) -> list[int]:
+    return counts.tolist()
 
 
 class BatchEncoder:
     """Splits texts into pre-tokens and merges the new ones of a batch together.
 
-    ``value`` turns a pre-token's ids into what is remembered for it. The
-    memory is emptied when it is full, which changes speed but no result.
+    ``values`` turns the results of ``merge_all`` into what is remembered for
+    each pre-token. The memory is emptied when it is full, which changes speed but no result.
     """
 
-    def __init__(self, table: MergeTable, value):
-        self.table, self.value = table, value
+    def __init__(self, table: MergeTable, values):
+        self.table, self.values = table, values
         self.split = word_splitter()
         self.special = re.compile("(" + "|".join(map(re.escape, table.specials)) + ")") \
             if table.specials else None
@@ -148,10 +154,11 @@ class BatchEncoder:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         if not self.known:
-            self.known = {text: self.value(np.array([i])) for text, i in self.table.specials.items()}
+            ids = np.array(list(self.table.specials.values()), np.int64)
+            self.known = dict(zip(self.table.specials, self.values(ids, np.ones(len(ids), int))))
         new = [piece for piece in set().union(*split) if piece not in self.known]
         if new:
-            ids = merge_all(self.table, [piece.encode("utf-8", "replace") for piece in new])
-            self.known.update(zip(new, map(self.value, ids)))
+            merged = merge_all(self.table, [piece.encode("utf-8", "replace") for piece in new])
+            self.known.update(zip(new, self.values(*merged)))
         get = self.known.__getitem__
         return [list(map(get, pieces)) for pieces in split]

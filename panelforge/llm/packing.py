@@ -101,7 +101,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048,
 
     def pack(batches):
         width = np.dtype("<u2" if max(merges.size, length) <= 1 << 16 else "<u4")
-        encoder = BatchEncoder(merges, lambda ids: ids.astype(width).tobytes())
+
+        def as_bytes(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+            data, ends = ids.astype(width).tobytes(), (counts.cumsum() * width.itemsize).tolist()
+            return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+        encoder = BatchEncoder(merges, as_bytes)
         end = np.array([merges.specials[end_token]], width).tobytes()
         most = length * width.itemsize
         first_id = TaskContext.get().partitionId() << 33

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.bpe import BatchEncoder, MergeTable
+from panelforge.llm.bpe import BatchEncoder, MergeTable, id_counts
 from panelforge.llm.columns import file_bytes, renamed, text_runs, whole_texts
 from panelforge.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     table = load_merges(spark, vocabulary)
 
     def count(batches):
-        encoder = BatchEncoder(table, len)
+        encoder = BatchEncoder(table, id_counts)
         for batch in batches:
             texts = whole_texts(batch["text"])
             counts: list[int] = []
