@@ -8,7 +8,8 @@ Contributions of one order sum to f(row) - f(background), so their mean
 over orders sums to f(row) - the mean background score.
 
 All evaluations run as one distributed ``transform`` over an exploded frame
-of (row, order, step); the background set is a fixed, small number of rows.
+of (row, order, step). Every order of every row draws its own background row
+from the whole background table.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.operators.ordering import with_group_position
 
-def sampled_shapley(rows: DataFrame, key: str, vector_col: str, background: list,
+def sampled_shapley(rows: DataFrame, key: str, vector_col: str, background: DataFrame,
                     score_fn, names: list, n_perm: int = 16, seed: int = 42) -> DataFrame:
     """Per (key, feature): ``contribution``; also the row's ``score`` and
-    the ``base`` (mean background score).
+    the ``base`` (mean score of the background rows that it drew).
 
-    ``background`` is a short list of feature arrays; order m uses
-    background row m mod len(background). ``score_fn`` maps a DataFrame with
+    ``background`` has the columns ``key`` and ``vector_col``, with unique keys. ``score_fn`` maps a DataFrame with
     a vector column ``vector_col`` to one with a ``score`` column added.
     """
     d = len(names)
-    bg = F.array(*[F.array(*[F.lit(float(v)) for v in b]) for b in background])
+    numbered = with_group_position(
+        background.select(F.xxhash64(F.lit(seed), F.col(key)).alias("_h"), key,
+                          vector_to_array(vector_col).alias("_b")), ["_h", key], out="_at")
+    n = background.count()
     x = rows.select(key, vector_to_array(vector_col).alias("_x"))
     x = x.select(key, "_x", F.explode(F.sequence(F.lit(0), F.lit(n_perm - 1))).alias("_m"))
     order = F.array_sort(F.transform(
@@ -38,7 +42,8 @@ def sampled_shapley(rows: DataFrame, key: str, vector_col: str, background: list
     x = x.withColumn("_perm", F.transform(order, lambda s: s["j"]))
     x = x.withColumn("_pos", F.transform(F.sequence(F.lit(0), F.lit(d - 1)),
                                          lambda i: F.array_position(F.col("_perm"), i) - 1))
-    x = x.withColumn("_b", F.element_at(bg, (F.col("_m") % len(background)) + 1))
+    x = x.withColumn("_at", F.pmod(F.xxhash64(F.lit(seed), F.col("_m"), F.col(key)), F.lit(n)) + 1) \
+        .join(numbered.select("_at", "_b"), "_at")
     x = x.select(key, "_m", "_x", "_perm", "_pos", "_b",
                  F.explode(F.sequence(F.lit(0), F.lit(d))).alias("_k"))
     z = F.transform(F.sequence(F.lit(0), F.lit(d - 1)),

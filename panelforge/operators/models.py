@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier,
@@ -20,11 +22,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.preprocess import MedianImputer, OrdinalCoder, PopulationScaler
 from panelforge.operators.sampling import class_sizes, per_class
+from panelforge.session import fresh_subdir
 
 LABEL, WEIGHT, FEATURES = "label", "weight", "features"
 
@@ -193,28 +196,51 @@ class LogitEnsemble(Estimator):
         return LogitEnsembleModel(members, self.outputCol)
 
 
-# ------------------------------------------------------- staged boosting
+# ------------------------------------------------------- models cut short
 
 _PREDICT = re.compile(r"Predict: (\S+)")
 
 
-def leaf_values(gbt_model, spark) -> DataFrame:
-    """(tree, leaf, value x tree weight) of a fitted boosted model, leaves
-    numbered in preorder as in the model's ``leafCol``. The table size is
-    bounded by the model (trees x leaves), not by the data."""
-    rows = []
-    for t, (tree, w) in enumerate(zip(gbt_model.trees, gbt_model.treeWeights)):
-        for leaf, v in enumerate(_PREDICT.findall(tree.toDebugString)):
-            rows.append((t, leaf, float(v) * w))
-    return spark.createDataFrame(rows, "tree int, leaf int, value double")
-
-
-def staged_margins(scored: DataFrame, values: DataFrame, key: str, leaves: str = "leaves") -> DataFrame:
-    """Margin of every row after each boosting round: (key, round, margin)
-    where round r sums the first r trees' leaf values."""
-    exploded = scored.select(key, F.posexplode(vector_to_array(leaves)).alias("tree", "leaf")) \
-        .withColumn("leaf", F.col("leaf").cast("int"))
-    joined = exploded.join(F.broadcast(values), ["tree", "leaf"])
-    run = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(key, (F.col("tree") + 1).alias("round"),
-                         F.sum("value").over(run).alias("margin"))
+def _by_leaf(trees) -> np.ndarray:
+    """Leaf values of each tree as the rows of one matrix, padded with zeros."""
+    out = np.zeros((len(trees), max(map(len, trees))))
+    for row, values in zip(out, trees):
+        row[:len(values)] = values
+    return out
+
+
+def boosted_leaf_values(model) -> np.ndarray:
+    """What each leaf of each tree of a fitted boosted model adds to the margin,
+    leaves numbered as in the model's ``leafCol``."""
+    return _by_leaf([[float(v) * weight for v in _PREDICT.findall(tree.toDebugString)]
+                     for tree, weight in zip(model.trees, model.treeWeights)])
+
+
+def forest_leaf_values(model) -> np.ndarray:
+    """Share of class 1 in each leaf of each tree of a fitted forest, read from
+    the model's saved form."""
+    spark = SparkSession.active()
+    path = fresh_subdir(spark, "forest")
+    model.write().save(path)
+    leaves = spark.read.parquet(f"{path}/data").where("nodeData.leftChild < 0").select(
+        "treeID", "nodeData.id",
+        F.expr("nodeData.impurityStats[1] / aggregate(nodeData.impurityStats, 0D, (a, b) -> a + b)")
+        .alias("share"))
+    trees = [[] for _ in range(model.getNumTrees)]
+    for tree, _, share in sorted(leaves.collect()):
+        trees[tree].append(share)
+    return _by_leaf(trees)
+
+
+def staged_scores(scored: DataFrame, values: np.ndarray, counts, leaves: str = "leaves",
+                  out: str = "staged") -> DataFrame:
+    """Add ``out``: for each of ``counts``, the summed leaf values of that many
+    first trees. The sums are made inside each row, so the table keeps its size."""
+    last = np.array(counts) - 1
+
+    @F.pandas_udf("array<double>")
+    def stages(reached: pd.Series) -> pd.Series:
+        at = np.array(reached.tolist(), int).reshape(-1, len(values))
+        return pd.Series(list(values[np.arange(len(values)), at].cumsum(axis=1)[:, last]))
+
+    return scored.withColumn(out, stages(vector_to_array(leaves)))

@@ -74,9 +74,16 @@ def neural_pipeline(k: int = 4, seed: int = 42):
     return md.dense_pipeline(NUMERIC, CATEGORIES, md.LogitEnsemble(k=k, seed=seed))
 
 
+def _fitted(spark, data_dir, pipeline: Pipeline):
+    train = labelled(training_rows(spark, data_dir)).cache()
+    model = pipeline.fit(train)
+    train.unpersist()
+    return model
+
+
 def _fit_and_score(spark, data_dir, pipeline: Pipeline) -> DataFrame:
-    model = pipeline.fit(labelled(training_rows(spark, data_dir)).cache())
-    return score_rows(model, rows_to_predict(spark, data_dir)).select(*SCORE_COLUMNS)
+    return score_rows(_fitted(spark, data_dir, pipeline),
+                      rows_to_predict(spark, data_dir)).select(*SCORE_COLUMNS)
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     # the four fits are independent: run them concurrently on driver threads
     with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
         fitted = list(pool.map(lambda c: (c[0], c[1].fit(train)), candidates))
+    train.unpersist()
     scored = None
     for name, model in fitted:
         part = score_rows(model, test).select(
@@ -125,21 +133,17 @@ def boosted_rounds_auc(spark: SparkSession, data_dir: str, rounds: int = 1000,
     """Boosted trees with categories as unordered values, and the validation
     AUC of the model truncated to its first r trees for r = 1..rounds.
 
-    One model is fitted; every truncation is scored from the leaf each
-    validation row reaches in each tree (a table bounded by the model's size)
-    and a running sum over trees, then one grouped AUC over all rounds.
+    One model is fitted; every truncation is scored inside each validation row
+    from the leaves it reaches, and all rounds are evaluated by one grouped AUC.
     """
     depth = md.leaves_to_depth(num_leaves)
     pipe = boosted_pipeline(rounds, step_size, depth, 20, seed, balanced=False,
                             feature_fraction=feature_fraction)
-    model = pipe.fit(labelled(training_rows(spark, data_dir)).cache())
-    gbt = model.stages[-1]
+    model = _fitted(spark, data_dir, pipe)
+    gbt = model.stages[-1].setLeafCol("leaves")
     valid = rows_to_predict(spark, data_dir).where(F.col(TARGET).isNotNull())
-    prepared = model.transform(valid.withColumn(md.LABEL, F.col(TARGET).cast("double")))
-    leaves = gbt.copy().setLeafCol("leaves").setPredictionCol("_p") \
-        .setRawPredictionCol("_r").setProbabilityCol("_q")
-    scored = leaves.transform(prepared.drop("prediction", "rawPrediction", "probability"))
-    margins = md.staged_margins(scored.select(KEY, "leaves"), md.leaf_values(gbt, spark), KEY)
-    margins = margins.join(valid.select(KEY, F.col(TARGET).alias("y")), KEY)
-    auc = ev.roc_auc(margins, "margin", "y", ["round"])
-    return auc.select(F.col("round").cast("int"), F.col("auc").alias("valid_auc"))
+    staged = md.staged_scores(model.transform(valid).select(TARGET, "leaves"),
+                              md.boosted_leaf_values(gbt), range(1, rounds + 1))
+    margins = staged.select(F.col(TARGET).alias("y"), F.posexplode("staged").alias("at", "margin"))
+    return ev.roc_auc(margins, "margin", "y", ["at"]).select(
+        (F.col("at") + 1).alias("round"), F.col("auc").alias("valid_auc"))

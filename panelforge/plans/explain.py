@@ -13,18 +13,16 @@ from panelforge.plans.samples import CATEGORIES, KEY, NUMERIC, rows_to_predict,
 
 
 def forest_attribution(spark: SparkSession, data_dir: str, n_perm: int = 16,
-                       n_background: int = 8, seed: int = 42) -> DataFrame:
+                       seed: int = 42) -> DataFrame:
     """Per (sample_id, feature) Shapley contribution to the forest's class-1
     probability; ``score`` is the row's probability and ``base`` the mean
-    probability of the background rows (the training rows with the
-    smallest seeded hash), so contributions sum to score - base."""
-    train = labelled(training_rows(spark, data_dir)).cache()
+    probability of the training rows that it is held against, which are drawn
+    from all of them, so contributions sum to score - base."""
+    train = labelled(training_rows(spark, data_dir))
     model = forest_pipeline().fit(train)
     prep = PipelineModel(model.stages[:3])
     forest = model.stages[-1]
-    bg_rows = prep.transform(train).orderBy(F.xxhash64(F.lit(seed), F.col(KEY))) \
-        .limit(n_background).select(vector_to_array("features").alias("v")).collect()
-    background = [r["v"] for r in bg_rows]
+    background = prep.transform(train).select(KEY, "features")
 
     def score(df):
         out = forest.copy().setPredictionCol("_pred").setRawPredictionCol("_raw") \

@@ -46,21 +46,26 @@ def test_shuffled_labels_give_chance_auc(spark, sf001):
     assert abs(ev.roc_auc(out, "prob", "Survived").first()["auc"] - 0.5) < 0.2
 
 
-def test_staged_margins_end_at_model_margin(spark, sf0001):
-    pipe = classifiers.boosted_pipeline(max_iter=12, max_depth=3, balanced=False)
+@pytest.mark.parametrize("kind", ["boosted", "forest"])
+def test_first_trees_score_like_a_smaller_model(spark, sf0001, kind):
+    if kind == "boosted":
+        pipe, values = classifiers.boosted_pipeline(12, max_depth=3, balanced=False), md.boosted_leaf_values
+    else:
+        pipe, values = classifiers.forest_pipeline(12, max_depth=30), md.forest_leaf_values
     model = pipe.fit(classifiers.labelled(samples.training_rows(spark, sf0001)))
-    gbt = model.stages[-1]
-    rows = samples.rows_to_predict(spark, sf0001)
-    scored = model.transform(rows)
-    with_leaves = gbt.copy().setLeafCol("leaves").setPredictionCol("_p").setRawPredictionCol("_r") \
-        .setProbabilityCol("_q").transform(scored.drop("prediction", "rawPrediction", "probability"))
-    margins = md.staged_margins(with_leaves.select("sample_id", "leaves"),
-                                md.leaf_values(gbt, spark), "sample_id")
-    last = margins.where(F.col("round") == 12).select("sample_id", "margin")
-    ref = scored.select("sample_id", vector_to_array("rawPrediction").getItem(1).alias("raw"))
-    diff = last.join(ref, "sample_id").select(F.max(F.abs(F.col("margin") - F.col("raw")))).first()[0]
-    assert diff < 1e-9
-    assert margins.select("round").distinct().count() == 12
+    trees = model.stages[-1].setLeafCol("leaves")
+    scored = model.transform(samples.rows_to_predict(spark, sf0001))
+    rows = md.staged_scores(scored, values(trees), [1, 5, 12]).select(
+        "staged", "leaves", vector_to_array("rawPrediction")[1].alias("raw")).collect()
+    by_leaf = values(trees)
+    for r in rows:
+        each = [by_leaf[tree][int(leaf)] for tree, leaf in enumerate(r.leaves)]
+        assert r.staged == pytest.approx([each[0], sum(each[:5]), r.raw], abs=1e-9)
+
+
+def test_auc_of_every_boosting_round(spark, sf0001):
+    got = classifiers.boosted_rounds_auc(spark, sf0001, rounds=6).toPandas().sort_values("round")
+    assert got["round"].tolist() == list(range(1, 7)) and got.valid_auc.between(0.5, 1).all()
 
 
 def test_request_statuses(spark):
@@ -171,9 +176,18 @@ def test_forest_grid_search_ranks_and_saves(spark, sf0001, tmp_path):
     assert (tmp_path / "best" / "stages").is_dir()
 
 
+def test_boosted_search_marks_the_best_rate(spark, sf0001):
+    from panelforge.plans import training
+    grid = training.RATE_GRID | {"n_estimators": [3, 6], "learning_rate": [0.1], "num_leaves": [7, 15]}
+    cands = training.boosted_candidates(grid)
+    *_, maps, aucs = training.boosted_search(classifiers.boosted_pipeline(), cands,
+                                             training.folded_training_rows(spark, sf0001))
+    assert len(maps) == len(aucs) == len(cands) == 4 and all(0.5 < auc <= 1 for auc in aucs)
+
+
 def test_attribution_is_efficient(spark, sf0001):
     from panelforge.plans import explain
-    df = explain.forest_attribution(spark, sf0001, n_perm=4, n_background=2).toPandas()
+    df = explain.forest_attribution(spark, sf0001, n_perm=4).toPandas()
     n = samples.rows_to_predict(spark, sf0001).count()
     assert df.sample_id.nunique() == n and len(df) == n * 11
     g = df.groupby("sample_id").agg(s=("contribution", "sum"), score=("score", "first"),
