@@ -5,9 +5,8 @@ All per-stock features run over one window specification,
 once and evaluates every lag, lead and rolling frame in the same pass.
 Offsets count rows, not calendar days: gaps are not filled.
 
-The cross-sectional median runs over ``partitionBy(date)``, a second
-shuffle; each date holds one row per listed stock, so its memory is bounded
-by the cross-section, not by the length of the panel.
+The cross-sectional median comes from a small table with one row per date,
+so no task has to hold all stocks of a day.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import div, finite_or_null
+from panelforge.operators.quantiles import approx_quantiles, exact_quantiles, with_quantile
 
 NUMERIC_FEATURES = ("ret_1d", "ret_5d", "ret_20d", "vol_20d", "ma_ratio",
                     "turnover", "turnover_20d", "volume_ratio")
@@ -30,10 +30,6 @@ def by_stock(stock_col: str = "stock_code", date_col: str = "date"):
     return Window.partitionBy(stock_col).orderBy(date_col)
 
 
-def by_date(date_col: str = "date"):
-    return Window.partitionBy(date_col)
-
-
 def trailing_frame(n: int, stock_col: str = "stock_code", date_col: str = "date"):
     """The current row and the n - 1 rows before it, within one stock."""
     return by_stock(stock_col, date_col).rowsBetween(-(n - 1), 0)
@@ -64,24 +60,12 @@ def trailing_return(k: int, close: str = "close", **kw) -> Column:
     return div(F.col(close), F.lag(close, k).over(by_stock(**kw))) - 1
 
 
-def cross_section_median(c: str = "future_ret", date_col: str = "date") -> Column:
-    """Exact (interpolated) median of the date's non-NULL values; infinite
-    values take part."""
-    return F.median(c).over(by_date(date_col))
-
-
-def approx_cross_section_median(c: str = "future_ret", date_col: str = "date",
-                                accuracy: int = 10000) -> Column:
-    """Approximate median from a mergeable quantile sketch.
-
-    The lower and upper sketch medians (of x and of -x) are averaged, which
-    equals the exact interpolated median whenever the date has fewer rows
-    than ``accuracy``, and otherwise lies within 1/accuracy in rank of it.
-    """
-    w = by_date(date_col)
-    lower = F.percentile_approx(F.col(c), 0.5, accuracy).over(w)
-    upper = -F.percentile_approx(-F.col(c), 0.5, accuracy).over(w)
-    return (lower + upper) / 2
+def with_cross_section_median(df: DataFrame, c: str = "future_ret", date_col: str = "date",
+                              out: str = "median_future_ret", approximate: bool = False) -> DataFrame:
+    """Add ``out``: the median of the date's non-NULL values, exact or from a
+    sketch; infinite values take part."""
+    find = approx_quantiles if approximate else exact_quantiles
+    return with_quantile(df, find(df, c, 0.5, [date_col], out), [date_col])
 
 
 def beats(c: str, threshold: str) -> Column:
@@ -92,7 +76,7 @@ def beats(c: str, threshold: str) -> Column:
 def add_labels(df: DataFrame) -> DataFrame:
     """``future_ret``, ``median_future_ret`` and ``y`` (beats the median)."""
     df = df.withColumn("future_ret", forward_return())
-    df = df.withColumn("median_future_ret", cross_section_median())
+    df = with_cross_section_median(df)
     return df.withColumn("y", beats("future_ret", "median_future_ret"))
 
 
@@ -135,6 +119,6 @@ def build_features(panel: DataFrame) -> DataFrame:
     df = add_trailing_returns(df)
     df = add_price_features(df)
     df = add_volume_features(df)
-    df = df.withColumn("median_future_ret", cross_section_median())
+    df = with_cross_section_median(df)
     df = df.withColumn("y", beats("future_ret", "median_future_ret"))
     return df.select(*panel.columns, *FEATURE_COLUMNS)

@@ -1,6 +1,6 @@
 """Top-quantile and top-k portfolios of scored stocks and their statistics.
 
-Selection runs per date (a shuffle by date over the scored rows). Once the
+A day's threshold is found without bringing its scores together. Once the
 rows are reduced to one return per date, the series is small (bounded by the
 number of trading days), so running products and peaks use plain ordered
 windows.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import div, finite_or_null
+from panelforge.operators.quantiles import approx_quantiles, exact_quantiles, with_quantile
 
 TRADING_DAYS = 252
 
@@ -23,37 +24,18 @@ def top_quantile_flags(scores: DataFrame, score: str = "pred_prob", q: float = 0
     """Add ``threshold`` (the group's exact q-quantile, linearly
     interpolated) and ``selected`` = 1 when the score reaches it; tied
     scores are all selected."""
-    w = Window.partitionBy(*groups)
-    df = scores.withColumn("threshold", F.percentile(F.col(score), F.lit(float(q))).over(w))
-    return df.withColumn("selected", F.when(F.col(score) >= F.col("threshold"), 1)
-                         .otherwise(0).cast("long"))
+    return _reaching(scores, exact_quantiles(scores, score, q, groups, "threshold"), score, groups)
 
 
 def approx_top_quantile_flags(scores: DataFrame, score: str = "pred_prob", q: float = 0.8,
-                              groups=("date",), exact_below: int = 10000,
-                              accuracy: int = 10000) -> DataFrame:
-    """Add ``selected`` using a per-group quantile that is exact for groups
-    of fewer than ``exact_below`` rows and sketched above that.
-
-    One aggregation computes both: each row feeds the exact percentile only
-    when its group is small and the mergeable sketch only when it is large,
-    so no large group is ever held in one buffer. Group sizes come from a
-    first, cheap count.
-    """
-    groups = list(groups)
-    scored = scores.where(F.col(score).isNotNull())
-    sizes = scored.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    # per-group tables hold one row per date: bounded by the calendar, not by
-    # the number of scored rows, so they are broadcast
-    x = scored.join(F.broadcast(sizes), groups)
-    small = F.col("_n") < exact_below
-    th = x.groupBy(*groups).agg(
-        F.percentile(F.when(small, F.col(score)), F.lit(float(q))).alias("_exact"),
-        F.percentile_approx(F.when(~small, F.col(score)), float(q), accuracy).alias("_sketch"))
-    th = th.select(*groups, F.coalesce("_exact", "_sketch").alias("_threshold"))
-    out = scored.join(F.broadcast(th), groups)
-    return out.withColumn("selected", F.when(F.col(score) >= F.col("_threshold"), 1)
-                          .otherwise(0).cast("long")).drop("_threshold")
+                              groups=("date",)) -> DataFrame:
+    """As :func:`top_quantile_flags`, with thresholds from mergeable sketches."""
+    return _reaching(scores, approx_quantiles(scores, score, q, groups, "threshold"), score, groups)
+
+
+def _reaching(scores: DataFrame, thresholds: DataFrame, score: str, groups) -> DataFrame:
+    return with_quantile(scores, thresholds, groups).withColumn(
+        "selected", F.when(F.col(score) >= F.col("threshold"), 1).otherwise(0).cast("long"))
 
 
 def top_k(scores: DataFrame, k: int = 10, score: str = "pred_prob", groups=("date",),

@@ -1,55 +1,73 @@
-"""Exact medians of whole columns with bounded memory per task.
+"""Quantiles of groups of any size, such as all stocks of one day.
 
-An exact percentile aggregate keeps every distinct value of a column in one
-buffer, which for a global (ungrouped) median means one task holding the
-whole column. Here the median is found in two passes:
-
-1. a mergeable quantile sketch brackets the median between two values
-   ``lo`` and ``hi`` whose ranks are a few sketch errors apart;
-2. one more pass counts the values below ``lo`` and gathers only the values
-   inside ``[lo, hi]`` (about ``4 / accuracy`` of the column).
-
-The two middle order statistics are then read from the small sorted band.
-If the sketch ever misses (it should not), the column falls back to the
-exact aggregate.
+An exact percentile aggregate, or a window over the group, keeps every value of
+a group in one task. Here a mergeable sketch first finds two values close to the
+quantile, one on each side. Values beyond them are then set to them, which does
+not change what stands between, and equal values are counted before they are
+shuffled. So only the few values near the quantile meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import finite_or_null
 
+ACCURACY = 10_000  # the sketches' rank error is one part in so many
+
+
+def exact_quantiles(df: DataFrame, value: str, q: float, groups, out: str = "quantile") -> DataFrame:
+    """``groups, out``: the q-quantile of each group's non-NULL values, linearly
+    interpolated between the two nearest ones."""
+    groups = list(groups)
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    steps = 1 + int(math.log(ACCURACY / 2, 4))
+    margins = [4.0 ** -k for k in range(steps)]
+    points = [max(0.0, q - m) for m in margins] + [min(1.0, q + m) for m in margins]
+    sketch = rows.groupBy(*groups).agg(F.count("_v").alias("_n"),
+                                       F.percentile_approx("_v", points, ACCURACY).alias("_points"))
+    # The least margin that surely has both neighbours of the quantile inside.
+    step = F.floor(-F.log(3 / F.col("_n") + 2 / ACCURACY) / math.log(4)).cast("int")
+    step = F.greatest(F.lit(0), F.least(F.lit(steps - 1), step))
+    bounds = sketch.select(*groups, "_n", F.get("_points", step).alias("_low"),
+                           F.get("_points", step + steps).alias("_high"))
+    counts = rows.join(F.broadcast(bounds), groups).groupBy(
+        *groups, "_n", F.least(F.greatest("_v", "_low"), "_high").alias("_v")).count()
+    upto = F.sum("count").over(Window.partitionBy(*groups).orderBy("_v"))
+    place = (F.col("_n") - 1) * F.lit(float(q))
+    near = counts.withColumns({"_upto": upto, "_place": place}).groupBy(*groups, "_place").agg(
+        F.min(F.when(F.col("_upto") > F.floor("_place"), F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_upto") > F.ceil("_place"), F.col("_v"))).alias("_b"))
+    between = ((F.ceil("_place") - F.col("_place")) * F.col("_a")
+               + (F.col("_place") - F.floor("_place")) * F.col("_b"))
+    return near.select(*groups, F.when(F.col("_a") == F.col("_b"), F.col("_a"))
+                       .otherwise(between).alias(out))
+
+
+def approx_quantiles(df: DataFrame, value: str, q: float, groups, out: str = "quantile") -> DataFrame:
+    """``groups, out``: the q-quantile of each group from sketches alone, the mean
+    of the one found from below and the one found from above. For the median of
+    groups with fewer values than ``ACCURACY`` it is exact."""
+    below = F.percentile_approx(F.col(value), float(q), ACCURACY)
+    above = -F.percentile_approx(-F.col(value), 1 - float(q), ACCURACY)
+    return df.where(F.col(value).isNotNull()).groupBy(*groups).agg(((below + above) / 2).alias(out))
+
+
+def with_quantile(df: DataFrame, quantiles: DataFrame, groups) -> DataFrame:
+    """``df`` with its group's quantile as the last column. There is one row per
+    group, such as a day, so the quantiles are broadcast."""
+    name = [c for c in quantiles.columns if c not in groups]
+    return df.join(F.broadcast(quantiles), list(groups), "left").select(*df.columns, *name)
+
 
-def exact_medians(df: DataFrame, cols, accuracy: int = 100000) -> dict:
-    """Exact (interpolated) median of the finite values of each column;
-    NaN for a column without finite values."""
-    cols = list(cols)
+def exact_medians(df: DataFrame, cols) -> dict:
+    """Exact (interpolated) median of the finite values of each column; NaN for a
+    column without any. One row per column reaches the driver."""
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), finite_or_null(c).alias("v")) for c in cols])).alias("p")) \
-        .select("p.*").where(F.col("v").isNotNull())
-    delta = 2.0 / accuracy
-    sketch = long.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy)
-        .alias("q"))
-    bounds = sketch.select("c", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
-    band = long.join(F.broadcast(bounds), "c").groupBy("c", "n", "lo", "hi").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.sort_array(F.collect_list(F.when((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")),
-                                           F.col("v")))).alias("band"))
-    out = {c: float("nan") for c in cols}
-    missed = []
-    for r in band.collect():
-        n, below, values = r["n"], r["below"], r["band"]
-        k1, k2 = (n - 1) // 2 - below, n // 2 - below
-        if 0 <= k1 and k2 < len(values):
-            out[r["c"]] = (values[k1] + values[k2]) / 2.0
-        else:
-            missed.append(r["c"])
-    if missed:
-        row = df.agg(*[F.median(finite_or_null(c)).alias(c) for c in missed]).first()
-        for c in missed:
-            out[c] = float("nan") if row[c] is None else float(row[c])
-    return out
+        .select("p.*")
+    found = exact_quantiles(long, "v", 0.5, ["c"]).collect()
+    return dict.fromkeys(cols, float("nan")) | {r["c"]: r["quantile"] for r in found}

@@ -62,7 +62,7 @@ def approx_beats_median_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     cross-sections too large to hold exactly."""
     df = vendor_panel(spark, data_dir).select("stock_code", "date", "close")
     df = df.withColumn("future_ret", feat.forward_return())
-    df = df.withColumn("approx_median", feat.approx_cross_section_median())
+    df = feat.with_cross_section_median(df, out="approx_median", approximate=True)
     return df.withColumn("y", feat.beats("future_ret", "approx_median")) \
         .select("stock_code", "date", "future_ret", "approx_median", "y")
 

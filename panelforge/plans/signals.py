@@ -140,7 +140,7 @@ def top_quantile_selection(spark: SparkSession, data_dir: str, model: str = TREE
 
 def approx_top_quantile_selection(spark: SparkSession, data_dir: str, model: str = TREE_MODEL,
                                   q: float = 0.8) -> DataFrame:
-    """As :func:`top_quantile_selection` with a sketched threshold on large days."""
+    """As :func:`top_quantile_selection` with sketched thresholds."""
     s = signal_scores(spark, data_dir, model).select("date", "stock_code", "pred_prob")
     return pf.approx_top_quantile_flags(s, "pred_prob", q).select(
         "date", "stock_code", "pred_prob", "selected")

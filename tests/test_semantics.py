@@ -119,7 +119,7 @@ def test_zero_close_returns(spark):
 def test_median_label_skips_missing(spark):
     df = spark.createDataFrame([("a", 0.01), ("b", 0.02), ("c", 0.03), ("d", None)],
                                "stock_code string, future_ret double").withColumn("date", F.lit(day(0)))
-    out = df.withColumn("m", feat.cross_section_median()).withColumn("y", feat.beats("future_ret", "m"))
+    out = feat.with_cross_section_median(df, out="m").withColumn("y", feat.beats("future_ret", "m"))
     got = {r["stock_code"]: (r["m"], r["y"]) for r in out.collect()}
     assert got["a"] == (0.02, 0) and got["b"][1] == 0 and got["c"][1] == 1 and got["d"][1] == 0
 
@@ -227,7 +227,7 @@ def test_exact_medians_match_brute_force(spark):
     rows = [(rnd.gauss(0, 1), float(rnd.randint(0, 5)), None) for _ in range(20001)]
     rows += [(float("inf"), float("nan"), None)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = exact_medians(df, ["a", "b", "c"], accuracy=1000)
+    got = exact_medians(df, ["a", "b", "c"])
     a = sorted(r[0] for r in rows if r[0] != float("inf"))
     b = sorted(r[1] for r in rows if r[1] == r[1])
     assert got["a"] == (a[(len(a) - 1) // 2] + a[len(a) // 2]) / 2
