@@ -6,7 +6,7 @@ from hashlib import blake2b
 
 import numpy as np
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 UNIVERSE = 1 << 20
 ROWS, BANDS = 6, 42    # two sets with similarity 0.8 miss each other 3 times in a million
 CACHED_WORDS = 200_000
@@ -29,13 +29,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 class Shingler:
     """Turns texts into sorted arrays of distinct 64-bit shingle hashes.
 
-    Words end at ASCII white space, and A-Z count as a-z. A text of fewer than
-    four words has all its words as its one shingle.
+    A shingle is ``size`` words in a row. Words end at ASCII white space, and A-Z
+    count as a-z. A text of fewer words has all its words as its one shingle.
     """
 
-    def __init__(self):
+    def __init__(self, size: int = SHINGLE_WORDS):
+        self.size = size
         self.known: dict[bytes, int] = {}
-        self.factors = _constants(SHINGLE_WORDS + 1)
+        self.factors = _constants(size + 1)
 
     def _word_hashes(self, words: list[bytes]) -> np.ndarray:
         if len(self.known) > CACHED_WORDS:
@@ -50,7 +51,7 @@ class Shingler:
         words = text.encode("utf-8", "replace").lower().split()
         if not words:
             return np.zeros(0, np.uint64)
-        hashes, size = self._word_hashes(words), min(len(words), SHINGLE_WORDS)
+        hashes, size = self._word_hashes(words), min(len(words), self.size)
         total = np.full(len(words) - size + 1, size, np.uint64) * self.factors[-1]
         for i in range(size):
             total += hashes[i:len(words) - size + 1 + i] * self.factors[i]

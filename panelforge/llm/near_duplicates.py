@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.columns import broadcast_if_small, renamed, saved, whole_texts
-from panelforge.llm.minhash import CirculantMinHash, Shingler
+from panelforge.llm.minhash import SHINGLE_WORDS, CirculantMinHash, Shingler
 from panelforge.sources.tables import read_table
 
 SIMILAR_PERCENT = 80
@@ -42,12 +42,12 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 group[group == group[y]] = group[x]
 
 
-def shingled(docs: DataFrame) -> DataFrame:
+def shingled(docs: DataFrame, words: int) -> DataFrame:
     """``row, id, n, first, second, bands, shingles`` of every document with a
     word: size, two hashes of its whole set, band keys, and the set itself as
     four bytes per shingle."""
     def read(batches):
-        shingler, minhash = Shingler(), CirculantMinHash()
+        shingler, minhash = Shingler(words), CirculantMinHash()
         for batch in batches:
             sets = [shingler.shingles(text) for text in whole_texts(batch["text"])]
             bands = [minhash.bands(minhash.signature(s)) if len(s) else [] for s in sets]
@@ -135,12 +135,12 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, words: int = SHINGLE_WORDS,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id, kept`` of every row of ``docs``.
 
-    Two documents are linked if their sets of four-word shingles share at least
-    ``percent`` of all they have together; a component is all that links
+    Two documents are linked if their sets of shingles, ``words`` words each, share at
+    least ``percent`` of all they have together; a component is all that links
     connect, named by its smallest id. Equal sets are collapsed first. MinHash
     band keys then bring similar sets together (a pair just similar enough is
     missed three times in a million), and these are compared in full.
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
     their id is the smallest one. A null id is never the name of a component
     unless all its ids are null. Other columns are ignored.
     """
-    read = saved(shingled(renamed(docs, id=id_col, text=text_col)))
+    read = saved(shingled(renamed(docs, id=id_col, text=text_col), words))
     same = ["n", "first", "second"]
     classes = saved(read.filter("n > 0").groupBy(*same).agg(F.min("row").alias("node"),
                                                             F.min("id").alias("least")))
@@ -168,6 +168,6 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is
-    the one of its group to keep."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed(
+    the one of its group to keep. Documents are compared by four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=4).withColumnRenamed(
         "id", "doc_id")
