@@ -28,11 +28,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id.
-    Rows that share an id stay or go together."""
-    copies = saved(near_duplicates(docs).filter(~F.col("kept"))
-                   .select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text, so rows that share an id or have none are
+    judged each by its own text. Of a row that comes several times one stays.
+    Texts without words are copies of nothing, and all of them stay.
+    """
+    mark = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"),
+                    F.xxhash64(F.lit(1), "text"))
+    marked = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+                         mark.alias("mark"), "text")
+    found = saved(near_duplicates(marked, id_col="mark").filter("n_shingles > 0")
+                  .groupBy(F.col("id").alias("mark"))
+                  .agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
+                  .filter("not kept or times > 1"))
+    once = marked.join(broadcast_if_small(found.select("mark")), "mark", "left_anti")
+    repeated = broadcast_if_small(found.filter("kept").select("mark"))
+    again = marked.join(repeated, "mark", "left_semi").dropDuplicates(["mark"])
+    return once.select("doc.*").union(again.select("doc.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
