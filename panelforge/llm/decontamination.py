@@ -39,8 +39,8 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
     """Every benchmark item that a document contains.
 
     Texts are compared by their lower-case words. An item may differ by one edit
-    per ``chars_per_edit`` of its characters; items of under ``least_chars`` are
-    too common to be looked for. Null and empty texts match nothing.
+    per ``chars_per_edit`` of its characters; items of under ``least_chars`` must occur
+    word for word. Null and empty texts match nothing.
 
     Returns ``id, item_id, edits, start, end`` for the best place of each item
     in each row of ``docs``; places are code points of the text. Repeated rows

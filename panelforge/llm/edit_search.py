@@ -52,14 +52,17 @@ class PassageFinder:
     """Searches texts for many passages at once.
 
     ``passages`` are ``(id, text)``. The budget of each is one edit per
-    ``chars_per_edit`` characters of its plain text; passages with fewer than
-    ``least_chars`` say too little to be looked for.
+    ``chars_per_edit`` characters of its plain text. Passages with fewer than
+    ``least_chars`` would match too much that way; they must occur as whole words
+    and without edits.
     """
 
     def __init__(self, passages: list[tuple], chars_per_edit: int, least_chars: int):
         self.passages = [(key, text) for key, text in ((key, plain(t)) for key, t in passages)
-                         if len(text) >= least_chars]
-        self.budgets = [len(text) // chars_per_edit for _, text in self.passages]
+                         if text]
+        self.exact = [len(text) < least_chars for _, text in self.passages]
+        self.budgets = [0 if exact else len(text) // chars_per_edit
+                        for (_, text), exact in zip(self.passages, self.exact)]
         self.masks: dict[int, dict[str, int]] = {}
         pieces = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(self.passages, self.budgets)):
@@ -80,7 +83,10 @@ class PassageFinder:
         short = plain(text)
         starts = defaultdict(set)
         for last, (size, places) in self.pieces.iter(short):
+            whole = (last < size or short[last - size] == " ") and short[last + 1:last + 2] in " "
             for number, offset in places:
+                if self.exact[number] and (number in starts or not whole):
+                    continue
                 # Hits at nearly the same start belong to one place.
                 at = last + 1 - size - offset
                 starts[number].add(at // (self.budgets[number] + 1))
