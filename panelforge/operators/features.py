@@ -6,7 +6,8 @@ once and evaluates every lag, lead and rolling frame in the same pass.
 Offsets count rows, not calendar days: gaps are not filled.
 
 The cross-sectional median comes from a small table with one row per date,
-so no task has to hold all stocks of a day.
+so no task has to hold all stocks of a day. Finding it takes several looks at
+the returns, so rows are written once before, and the windows run only once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import div, finite_or_null
 from panelforge.operators.quantiles import approx_quantiles, exact_quantiles, with_quantile
+from panelforge.session import stored
 
 NUMERIC_FEATURES = ("ret_1d", "ret_5d", "ret_20d", "vol_20d", "ma_ratio",
                     "turnover", "turnover_20d", "volume_ratio")
@@ -63,8 +65,9 @@ def trailing_return(k: int, close: str = "close", **kw) -> Column:
 def with_cross_section_median(df: DataFrame, c: str = "future_ret", date_col: str = "date",
                               out: str = "median_future_ret", approximate: bool = False) -> DataFrame:
     """Add ``out``: the median of the date's non-NULL values, exact or from a
-    sketch; infinite values take part."""
+    sketch; infinite values take part. ``df`` is computed once and stored."""
     find = approx_quantiles if approximate else exact_quantiles
+    df = stored(df, "returns")
     return with_quantile(df, find(df, c, 0.5, [date_col], out), [date_col])
 
 
@@ -108,6 +111,13 @@ def add_volume_features(df: DataFrame) -> DataFrame:
     })
 
 
+def stock_features(panel: DataFrame) -> DataFrame:
+    """``panel`` with the forward return and all trailing features: everything
+    that a stock's own rows give."""
+    df = panel.withColumn("future_ret", forward_return())
+    return add_volume_features(add_price_features(add_trailing_returns(df)))
+
+
 def build_features(panel: DataFrame) -> DataFrame:
     """Labels and the trailing features, appended in a fixed order.
 
@@ -115,10 +125,6 @@ def build_features(panel: DataFrame) -> DataFrame:
     Features are computed before any row is dropped, so warm-up rows count
     towards the cross-sectional median.
     """
-    df = panel.withColumn("future_ret", forward_return())
-    df = add_trailing_returns(df)
-    df = add_price_features(df)
-    df = add_volume_features(df)
-    df = with_cross_section_median(df)
+    df = with_cross_section_median(stock_features(panel))
     df = df.withColumn("y", beats("future_ret", "median_future_ret"))
     return df.select(*panel.columns, *FEATURE_COLUMNS)

@@ -29,9 +29,14 @@ def normalized_vendor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(normalize_panel(read_table(spark, data_dir, "daily_pv")))
 
 
-def vendor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical vendor panel with one row per (stock_code, date)."""
-    return unique_rows_per_key(normalized_vendor_panel(spark, data_dir))
+def vendor_panel(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Canonical vendor panel with one row per (stock_code, date), from the date
+    ``since`` on if one is given. What only looks ahead, such as forward returns
+    and their medians, is the same without the earlier rows."""
+    rows = normalized_vendor_panel(spark, data_dir)
+    if since is not None:
+        rows = rows.where(F.col("date") >= F.lit(since).cast("timestamp_ntz"))
+    return unique_rows_per_key(rows)
 
 
 def vendor_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +49,15 @@ def normalized_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_vendor_panel(spark, data_dir).select(*PANEL_COLUMNS)
 
 
-def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_returns(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Next-row return of every stock on every day."""
-    df = vendor_panel(spark, data_dir).select("stock_code", "date", "close")
+    df = vendor_panel(spark, data_dir, since).select("stock_code", "date", "close")
     return df.withColumn("future_ret", feat.forward_return())
 
 
-def beats_median_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def beats_median_labels(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """y = 1 when the next-row return beats the day's exact median."""
-    df = vendor_panel(spark, data_dir).select("stock_code", "date", "close")
+    df = vendor_panel(spark, data_dir, since).select("stock_code", "date", "close")
     return feat.add_labels(df).select("stock_code", "date", "future_ret",
                                       "median_future_ret", "y")
 

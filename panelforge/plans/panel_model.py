@@ -52,7 +52,7 @@ def train_panel_classifier(spark: SparkSession, data_dir: str, train_end="2021-0
     work = work_dir or fresh_subdir(spark, "panel-classifier")
     prepared = prepare_dataset(read_table(spark, data_dir, "daily_pv"), f"{work}/dataset",
                                train_end, valid_end)
-    splits = {s: spark.read.parquet(prepared.paths[s]).withColumn(md.LABEL, F.col("y").cast("double"))
+    splits = {s: prepared.split(s).withColumn(md.LABEL, F.col("y").cast("double"))
               for s in ("train", "valid", "test")}
     # independent candidates: fitted concurrently on driver threads
     with ThreadPoolExecutor(max_workers=3) as pool:

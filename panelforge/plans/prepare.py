@@ -1,11 +1,9 @@
 """Dataset preparation: raw panel -> labelled feature rows -> time splits ->
 written outputs, with a stage report and a preview.
 
-The feature plan runs exactly once: every key's feature row is written to
-a ``featured`` output (partitioned by split, with a ``complete`` flag),
-which also cuts the lineage of the windows. ``features`` (complete rows),
-``train``, ``valid`` and ``test`` and the stage report are then derived
-from that compact output without recomputing anything.
+The feature rows are written once, in folders by ``kept`` (complete rows) and
+``split``; ``features``, ``train``, ``valid`` and ``test`` are those folders. Each
+run writes a new version of the outputs (see :mod:`panelforge.sources.versions`).
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.features import LABEL_COLUMNS, NUMERIC_FEATURES, build_features
@@ -22,6 +20,7 @@ from panelforge.operators.panel import unique_rows_per_key
 from panelforge.operators.splits import SPLITS, check_cutoffs, split_label
 from panelforge.session import job_dir
 from panelforge.sources.tables import read_panel, read_table
+from panelforge.sources.versions import new_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -30,21 +29,35 @@ REQUIRED_FOR_MODEL = NUMERIC_FEATURES + LABEL_COLUMNS
 
 @dataclass
 class PreparedDataset:
+    """``features`` are the kept rows; ``paths`` name the written outputs (the
+    folder of a split without rows does not exist)."""
     features: DataFrame
     paths: dict
     counts: dict = field(default_factory=dict)
     columns: dict = field(default_factory=dict)
     preview: list = field(default_factory=list)
-    quarantine_path: str | None = None
+
+    def split(self, name: str) -> DataFrame:
+        """Kept rows of one split; reads only that split's folder."""
+        return self.features.where(F.col("split") == name)
+
+
+def is_complete() -> Column:
+    """Whether a feature row has every model input and label."""
+    complete = F.lit(True)
+    for c in REQUIRED_FOR_MODEL:
+        complete = complete & F.col(c).isNotNull()
+    return complete
 
 
 def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
                     valid_end="2022-01-01", keep_na: bool = False, save: bool = True,
-                    head: int = 5, normalize=None) -> PreparedDataset:
+                    head: int = 5, normalize=None, more_outputs: dict | None = None
+                    ) -> PreparedDataset:
     """Normalise ``raw``, build features, drop incomplete rows (unless
-    ``keep_na``), tag time splits and write ``features``, ``train``,
-    ``valid`` and ``test`` under ``output_dir`` (replacing earlier output),
-    with a ``report`` of row and column counts and a ``preview``.
+    ``keep_na``), tag time splits and write them as a new version of
+    ``output_dir``, with a ``report`` of row and column counts, a ``preview`` and
+    any ``more_outputs`` by name.
 
     ``normalize`` maps the raw rows to the canonical panel (default:
     :func:`normalize_panel` with NaN as NULL); repeated keys are resolved
@@ -53,40 +66,31 @@ def prepare_dataset(raw: DataFrame, output_dir: str, train_end="2021-01-01",
     check_cutoffs(train_end, valid_end)
     normalize = normalize or (lambda df: nan_to_null(normalize_panel(df)))
     featured = build_features(unique_rows_per_key(normalize(raw)))
-    complete = F.lit(True)
-    for c in REQUIRED_FOR_MODEL:
-        complete = complete & F.col(c).isNotNull()
-    tagged = featured.withColumns({"split": split_label(train_end, valid_end),
-                                   "complete": complete})
+    tagged = featured.withColumns({"kept": is_complete() | F.lit(keep_na),
+                                   "split": split_label(train_end, valid_end)})
     columns = featured.columns + ["split"]
     if not save:
-        kept = tagged if keep_na else tagged.where("complete")
-        return PreparedDataset(kept.select(*columns), {})
-    spark = raw.sparkSession
-    paths = {"featured": f"{output_dir}/featured", "features": f"{output_dir}/features"}
-    tagged.write.mode("overwrite").partitionBy("split", "complete").parquet(paths["featured"])
-    written = spark.read.parquet(paths["featured"]) \
-        .withColumn("complete", F.col("complete").cast("string") == "true")
-    kept = written if keep_na else written.where("complete")
-    kept.select(*columns).write.mode("overwrite").partitionBy("split").parquet(paths["features"])
-    for s in SPLITS:
-        paths[s] = f"{output_dir}/{s}"
-        kept.where(F.col("split") == s).select(*columns).write.mode("overwrite").parquet(paths[s])
-    stats = written.groupBy("split", "complete").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_split = {s: sum(r["n"] for r in stats if r["split"] == s and (keep_na or r["complete"]))
-                 for s in SPLITS}
-    counts = {"raw": raw.count(), "featured": sum(r["n"] for r in stats),
+        return PreparedDataset(tagged.where("kept").select(*columns), {})
+    spark, folder = raw.sparkSession, new_version(output_dir)
+    tagged.write.partitionBy("kept", "split").parquet(f"{folder}/featured")
+    written = spark.read.schema(tagged.schema).parquet(f"{folder}/featured")
+    paths = {"features": f"{folder}/featured/kept=true"}
+    paths |= {s: f"{paths['features']}/split={s}" for s in SPLITS}
+    stats = written.groupBy("split", "kept").count().collect()
+    per_split = {s: sum(r["count"] for r in stats if r["split"] == s and r["kept"]) for s in SPLITS}
+    counts = {"raw": raw.count(), "featured": sum(r["count"] for r in stats),
               "model": sum(per_split.values()), **per_split}
-    result = spark.read.parquet(paths["features"]).select(*columns)
-    shapes = {"raw": len(raw.columns), "featured": len(featured.columns),
-              "model": len(columns)}
-    preview = result.orderBy("stock_code", "date").limit(head).collect()
+    shapes = {"raw": len(raw.columns), "featured": len(featured.columns), "model": len(columns)}
     log.info("stage rows %s, columns %s", counts, shapes)
+    result = written.where("kept").select(*columns)
+    preview = result.orderBy("stock_code", "date").limit(head).collect()
     report = [(stage, n, shapes.get(stage)) for stage, n in counts.items()]
-    paths |= {"report": f"{output_dir}/report", "preview": f"{output_dir}/preview"}
-    spark.createDataFrame(report, "stage string, n_rows long, n_columns int") \
-        .write.mode("overwrite").parquet(paths["report"])
-    spark.createDataFrame(preview, result.schema).write.mode("overwrite").parquet(paths["preview"])
+    small = {"report": spark.createDataFrame(report, "stage string, n_rows long, n_columns int"),
+             "preview": spark.createDataFrame(preview, result.schema)}
+    for name, frame in (small | (more_outputs or {})).items():
+        paths[name] = f"{folder}/{name}"
+        frame.write.parquet(paths[name])
+    publish(spark, output_dir, folder)
     return PreparedDataset(result, paths, counts, shapes, preview)
 
 
@@ -129,7 +133,9 @@ def normalized_broker_panel(spark: SparkSession, data_dir: str,
     are written to ``quarantine`` with the reason."""
     rows, bad = normalize_broker_rows(read_table(spark, data_dir, "broker_panel"))
     out = output_dir or job_dir(spark, "normalized-broker")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    folder = new_version(out)
+    bad.write.parquet(f"{folder}/quarantine")
+    publish(spark, out, folder)
     return rows
 
 
@@ -145,9 +151,7 @@ def prepare_broker_dataset(spark: SparkSession, data_dir: str, train_end="2021-0
     ``quarantine`` output with their reason."""
     out = output_dir or job_dir(spark, "prepared-broker")
     raw = read_table(spark, data_dir, "broker_panel")
-    _, bad = normalize_broker_rows(raw)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     prepared = prepare_dataset(raw, out, train_end, valid_end,
-                               normalize=lambda df: normalize_broker_rows(df)[0])
-    prepared.quarantine_path = f"{out}/quarantine"
+                               normalize=lambda df: normalize_broker_rows(df)[0],
+                               more_outputs={"quarantine": normalize_broker_rows(raw)[1]})
     return prepared.features.select(*BROKER_DATASET_COLUMNS)

@@ -2,7 +2,8 @@
 against the vendor panel's realised forward returns and labels.
 
 Scores are deduplicated on their key (date, model, stock_code); realised
-``future_ret`` and ``y`` come from the panel exactly as in the feature job.
+``future_ret`` and ``y`` come from the panel exactly as in the feature job. Only
+the panel's rows from the first scored date on are read.
 """
 
 from __future__ import annotations
@@ -28,9 +29,16 @@ def signal_scores(spark: SparkSession, data_dir: str, model: str | None = None)
     return s.where(F.col("pred_prob").isNotNull()).dropDuplicates(list(SCORE_KEY))
 
 
+def first_scored_date(spark: SparkSession, data_dir: str):
+    """Earliest date with a score, None without any."""
+    return read_table(spark, data_dir, "signal_scores").agg(
+        F.min("date").cast("timestamp_ntz")).first()[0]
+
+
 def evaluated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with a realised (non-NULL) forward return and label."""
-    labels = beats_median_labels(spark, data_dir).where(F.col("future_ret").isNotNull()) \
+    since = first_scored_date(spark, data_dir)
+    labels = beats_median_labels(spark, data_dir, since).where(F.col("future_ret").isNotNull()) \
         .select("stock_code", "date", "future_ret", "y")
     return signal_scores(spark, data_dir).join(labels, ["stock_code", "date"])
 
@@ -106,7 +114,7 @@ def blend_weight_search(spark: SparkSession, data_dir: str, start="2022-01-01",
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     pairs = paired_scores(spark, data_dir).where((F.col("date") >= lo) & (F.col("date") < hi))
-    labels = beats_median_labels(spark, data_dir).where(F.col("future_ret").isNotNull()) \
+    labels = beats_median_labels(spark, data_dir, start).where(F.col("future_ret").isNotNull()) \
         .select("stock_code", "date", "y")
     rows = pairs.join(labels, ["stock_code", "date"])
     weights = F.array(*[F.lit(w) for w in BLEND_WEIGHTS])
@@ -126,7 +134,8 @@ def best_blend_weight(spark: SparkSession, data_dir: str) -> float:
 # ---------------------------------------------------------------- portfolios
 
 def _with_future_ret(spark, data_dir, picks: DataFrame) -> DataFrame:
-    rets = forward_returns(spark, data_dir).select("stock_code", "date", "future_ret")
+    rets = forward_returns(spark, data_dir, first_scored_date(spark, data_dir)).select(
+        "stock_code", "date", "future_ret")
     return picks.join(rets, ["stock_code", "date"], "left")
 
 

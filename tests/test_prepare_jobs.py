@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from panelforge.plans import prepare, prepare_sql
+from panelforge.sources.versions import current_version, new_version, publish
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -12,8 +13,11 @@ def test_prepared_vendor_dataset(spark, request, which, tmp_path):
     got = prepare.prepare_vendor_dataset(spark, data_dir, output_dir=str(tmp_path / "out"))
     assert_same(got, duck(prepare_sql.PREPARED_VENDOR_DATASET_SQL, data_dir),
                 ("stock_code", "date"), rel=1e-9, abs_=1e-12)
-    for name in ("features", "train", "valid", "test"):
-        assert os.path.isdir(tmp_path / "out" / name)
+    written = os.path.join(current_version(spark, str(tmp_path / "out")), "featured", "kept=true")
+    assert spark.read.parquet(written).count() == got.count()
+    for name in ("train", "valid", "test"):
+        assert spark.read.parquet(f"{written}/split={name}").count() == \
+            got.where(f"split = '{name}'").count() > 0
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -36,7 +40,7 @@ def test_prepared_broker_dataset(spark, request, which, tmp_path):
     got = prepare.prepare_broker_dataset(spark, data_dir, output_dir=str(tmp_path / "b"))
     assert_same(got, duck(prepare_sql.PREPARED_BROKER_DATASET_SQL, data_dir),
                 ("stock_code", "date"), rel=1e-9, abs_=1e-12)
-    assert os.path.isdir(tmp_path / "b" / "quarantine")
+    assert os.path.isdir(os.path.join(current_version(spark, str(tmp_path / "b")), "quarantine"))
 
 
 def test_rerun_replaces_outputs(spark, sf0001, tmp_path):
@@ -52,3 +56,28 @@ def test_rerun_replaces_outputs(spark, sf0001, tmp_path):
         assert n == again.counts[name]
     assert [r["stock_code"] for r in again.preview] == sorted(r["stock_code"] for r in again.preview)
     assert len(again.preview) == 5
+
+
+def test_results_outlive_later_and_broken_runs(spark, sf0001, odd, tmp_path):
+    out = str(tmp_path / "p")
+    assert current_version(spark, out) is None
+    first = prepare.prepare_vendor_dataset(spark, sf0001, output_dir=out)
+    n, before = first.count(), current_version(spark, out)
+    second = prepare.prepare_vendor_dataset(spark, odd, output_dir=out)
+    assert first.count() == n != second.count()
+    now = current_version(spark, out)
+    assert now != before
+    second.write.parquet(new_version(out) + "/featured")  # a run that stops before it publishes
+    assert current_version(spark, out) == now
+    assert publish(spark, out, before) == current_version(spark, out) == before
+
+
+def test_panel_files_are_prepared(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/daily_pv.parquet")
+    raw.write.option("header", True).csv(str(tmp_path / "panel.csv"))
+    by_csv = prepare.prepare_from_path(spark, str(tmp_path / "panel.csv"), str(tmp_path / "a"))
+    by_parquet = prepare.prepare_from_path(spark, f"{sf0001}/daily_pv.parquet", str(tmp_path / "b"))
+    assert by_csv.counts == by_parquet.counts and by_csv.counts["model"] > 0
+    assert by_csv.features.exceptAll(by_parquet.features).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        prepare.prepare_from_path(spark, str(tmp_path / "none.parquet"), str(tmp_path / "c"))
