@@ -19,28 +19,32 @@ from panelforge.sources.tables import read_table
 
 SCALE, OFFSET = 64, 1_000_000
 COMPONENTS = 32
+LAST_SUMS = 16
 PARTS = 1024   # rows with one vector are joined with its result in up to so many parts
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Rows of equal width; shorter vectors end in zeros, which are moved too."""
     out = np.full((len(column), width), OFFSET)
-    for i, v in enumerate(column.to_pylist()):
-        out[i, :len(v)] = v
+    sizes = column.value_lengths().to_numpy()
+    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
     return out
 
 
 def _total(rows: DataFrame, part: Callable, kind: str) -> np.ndarray:
     """Sum of what ``part`` makes of every batch of ``rows``, an array of a fixed
-    size. Tasks add up their own batches; Spark then adds element by element."""
-    def add(batches):
-        total = sum((part(batch) for batch in batches if len(batch)), 0)
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], ["x"])
-
-    sums = (rows.mapInArrow(add, f"x array<{kind}>").select(F.posexplode("x").alias("at", "x"))
-            .groupBy("at").agg(F.sum("x").alias("x")).collect())
-    return np.array([row.x for row in sorted(sums)])
+    size. Tasks add up their own batches, and 16 tasks what all others have."""
+    def summed(part: Callable):
+        def add(batches):
+            total = sum((part(batch) for batch in batches if len(batch)), 0)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], ["x"])
+        return add
+
+    arrays = lambda batch: np.array(batch["x"].to_pylist()).sum(0)
+    sums = (rows.mapInArrow(summed(part), f"x array<{kind}>").repartition(LAST_SUMS)
+            .mapInArrow(summed(arrays), f"x array<{kind}>").collect())
+    return sum(np.array(row.x) for row in sums)
 
 
 def whitening_matrix(covariance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
