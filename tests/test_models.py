@@ -185,6 +185,23 @@ def test_boosted_search_marks_the_best_rate(spark, sf0001):
     assert len(maps) == len(aucs) == len(cands) == 4 and all(0.5 < auc <= 1 for auc in aucs)
 
 
+def test_halving_scores_its_finalists_like_the_full_search(spark, sf0001, tmp_path):
+    from panelforge.plans import training
+    grid = {"n_estimators": [4, 8], "learning_rate": [0.05, 0.2, 0.4], "num_leaves": [4],
+            "max_depth": [-1], "min_child_samples": [5, 20]}
+    rows = training.folded_training_rows(spark, sf0001)
+    pipe, cands = classifiers.boosted_pipeline(), training.boosted_candidates(grid)
+    found = training.search_boosted(pipe, cands, rows)
+    *_, full = training.boosted_search(pipe, cands, rows)
+    assert len(found.aucs) == 4 and [r["round"] for r in found.rounds].count(1) == 6
+    assert [(r["trees"], r["kept"]) for r in found.rounds if r["round"] == 1].count((2, True)) == 3
+    by_params = {c: auc for c, auc in zip(cands, full)}
+    for params, auc in zip(found.params, found.aucs):
+        assert auc == pytest.approx(by_params[tuple(params.values())])
+    preds = training.train_boosted_job(spark, sf0001, grid)
+    assert preds.count() == samples.rows_to_predict(spark, sf0001).count()
+
+
 def test_attribution_is_efficient(spark, sf0001):
     from panelforge.plans import explain
     df = explain.forest_attribution(spark, sf0001, n_perm=4).toPandas()
