@@ -18,11 +18,11 @@ from panelforge.operators.ordering import with_group_position
 ROWS_PER_PARTITION = 200_000
 
 
-def fixed_layout(df: DataFrame, key: str) -> DataFrame:
+def fixed_layout(df: DataFrame, *key: str) -> DataFrame:
     """``df`` in as many partitions as its rows need, each sorted by ``key``: the
     same rows always lie in the same places."""
     parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
-    return df.repartition(parts, key).sortWithinPartitions(key)
+    return df.repartition(parts, *key).sortWithinPartitions(*key)
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:

@@ -164,17 +164,17 @@ def panel_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
                       "n_rows", "n_distinct", "conflict")
 
 
-def panel_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Industry and size group from the stock master on every panel key.
+def with_stock_master(rows: DataFrame, info: DataFrame) -> DataFrame:
+    """``rows`` with industry and size group from the stock master, which holds one
+    row per listed stock."""
+    return rows.drop("industry", "size_group").join(
+        info.select("stock_code", "industry", "size_group"), "stock_code", "left")
 
-    The master holds one row per listed stock (a bounded lookup table), so
-    the left join lets adaptive execution broadcast it when small.
-    """
+
+def panel_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry and size group from the stock master on every panel key."""
     keys = vendor_panel(spark, data_dir).select("stock_code", "date", "market")
-    info = read_table(spark, data_dir, "stock_info").select(
-        "stock_code", "industry", "size_group")
-    return keys.join(info, "stock_code", "left").select(
-        "stock_code", "date", "market", "industry", "size_group")
+    return with_stock_master(keys, read_table(spark, data_dir, "stock_info"))
 
 
 def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:

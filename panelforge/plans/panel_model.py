@@ -19,8 +19,9 @@ from panelforge.operators import evaluation as ev
 from panelforge.operators import models as md
 from panelforge.operators.features import NUMERIC_FEATURES
 from panelforge.plans.prepare import prepare_dataset
-from panelforge.session import fresh_subdir
+from panelforge.session import job_dir
 from panelforge.sources.tables import read_table
+from panelforge.sources.versions import new_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,10 @@ def _auc(model, rows: DataFrame) -> float:
 def train_panel_classifier(spark: SparkSession, data_dir: str, train_end="2021-01-01",
                            valid_end="2022-01-01", work_dir: str | None = None) -> DataFrame:
     """Test-split rows of the prepared panel with the chosen model's
-    ``prob_up`` and the realised label ``y``."""
-    work = work_dir or fresh_subdir(spark, "panel-classifier")
+    ``prob_up`` and the realised label ``y``. The model and a ``report`` of the AUCs
+    are written to ``work_dir``, or as a new version of the job's outputs."""
+    job = job_dir(spark, "panel-classifier")
+    work = work_dir or new_version(job)
     prepared = prepare_dataset(read_table(spark, data_dir, "daily_pv"), f"{work}/dataset",
                                train_end, valid_end)
     splits = {s: prepared.split(s).withColumn(md.LABEL, F.col("y").cast("double"))
@@ -64,6 +67,12 @@ def train_panel_classifier(spark: SparkSession, data_dir: str, train_end="2021-0
     model = fitted[best]
     model.write().overwrite().save(f"{work}/model")
     test_auc = _auc(model, splits["test"])
+    spark.createDataFrame([(name, auc, test_auc if name == best else None)
+                           for name, auc in valid_auc.items()],
+                          "model string, valid_auc double, test_auc double") \
+        .coalesce(1).write.parquet(f"{work}/report")
+    if not work_dir:
+        publish(spark, job, work)
     log.info("valid AUC %s; chose %s; test AUC %s", valid_auc, best, test_auc)
     scored = md.class_one_probability(model.transform(splits["test"]), out="prob_up")
     return scored.select("stock_code", "date", "prob_up", "y")

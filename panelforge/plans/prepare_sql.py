@@ -47,3 +47,14 @@ PREPARED_BROKER_DATASET_SQL = (
   y, ret_1d, ret_5d, ret_20d, vol_20d, ma_5, ma_20, ma_ratio, turnover_20d, volume_ratio, split
 FROM kept"""
 )
+
+# Rows that the days from 2022 on add to the prepared dataset or change in it.
+_BEFORE = panel_sql.WITH_VENDOR_PANEL.replace(
+    "FROM daily_pv", "FROM daily_pv WHERE datetime < TIMESTAMP '2022-01-01'")
+
+UPDATED_VENDOR_DATASET_SQL = f"""
+WITH before AS ({_BEFORE} SELECT * FROM kept), after AS ({panel_sql.WITH_VENDOR_PANEL} SELECT * FROM kept)
+SELECT after.*, CASE WHEN before.stock_code IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM after LEFT JOIN before USING (stock_code, date)
+WHERE before.stock_code IS NULL OR before.median_future_ret IS DISTINCT FROM after.median_future_ret
+"""

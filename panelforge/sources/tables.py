@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.session import fresh_subdir
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -62,18 +64,6 @@ def read_labeled(spark: SparkSession, train_path: str, test_path: str,
     return train, test, target in test.columns
 
 
-def write_outputs(frames: dict, output_dir: str, fmt: str = "parquet") -> dict:
-    """Write each named frame under ``output_dir/name`` replacing earlier
-    output; returns the paths. A rerun after a failure rewrites every path,
-    so the outputs always come from one complete run."""
-    paths = {}
-    for name, frame in frames.items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        frame.write.mode("overwrite").format(fmt).save(path)
-        paths[name] = path
-    return paths
-
-
 def write_predictions(predictions: DataFrame, output_path: str) -> str:
     """Write ``sample_id, Prediction`` as CSV with a header, ordered by the
     row key (a range-partitioned sort, not a single task)."""
@@ -81,3 +71,15 @@ def write_predictions(predictions: DataFrame, output_path: str) -> str:
      .orderBy("sample_id")
      .write.mode("overwrite").option("header", True).csv(output_path))
     return output_path
+
+
+def bucketed(df: DataFrame, key: str, order: str, buckets: int | None = None) -> DataFrame:
+    """``df`` written once as a table with one file per bucket of ``key``, sorted by
+    ``key`` and ``order``. Windows and joins by ``key`` need no further shuffle."""
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = fresh_subdir(spark, "buckets")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, order)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
