@@ -12,6 +12,8 @@ fold inside cross-validation.
 * :class:`PopulationScaler` -- (x - mean) / population std, std 0 -> 1.
 * :class:`OrdinalCoder` -- NULL -> 'missing'; training values sorted by code
   point get 1..K; unseen values get 0.
+* :class:`VocabularyCoder` -- the same codes from a table that is joined, for
+  vocabularies of any size.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter)
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import finite_or_null
 from panelforge.operators.quantiles import exact_medians
+from panelforge.session import stored
 
 MISSING = "missing"
+BROADCAST_VALUES = 100_000
 
 
 def _outputs(stage) -> list:
@@ -151,6 +156,13 @@ class OrdinalCoderModel(Model, HasInputCols, HasOutputCols, _Encoding, DefaultPa
         return df.withColumns(out)
 
 
+def _distinct_values(df: DataFrame, cols) -> DataFrame:
+    """``i, v``: the distinct values of every column by its index, in one pass."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias("v"))
+        for i, c in enumerate(cols)])).alias("p")).select("p.*").distinct()
+
+
 class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, _Encoding, DefaultParamsReadable,
                    DefaultParamsWritable):
     """Integer codes for categories: training values in code-point order get
@@ -166,13 +178,8 @@ class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, _Encoding, DefaultPar
 
     def _fit(self, df: DataFrame) -> OrdinalCoderModel:
         cols = self.getInputCols()
-        # one pass: distinct values of every column as (column index, value)
-        stacked = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"),
-                     F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias("v"))
-            for i, c in enumerate(cols)])).alias("p")).select("p.*").distinct()
         vocab = [[] for _ in cols]
-        for r in stacked.collect():
+        for r in _distinct_values(df, cols).collect():
             vocab[r["i"]].append(r["v"])
         vocab = [sorted(v) for v in vocab]
         model = OrdinalCoderModel()
@@ -180,3 +187,70 @@ class OrdinalCoder(Estimator, HasInputCols, HasOutputCols, _Encoding, DefaultPar
         if self.isDefined("outputCols"):
             model._set(outputCols=self.getOutputCols())
         return model
+
+
+class _VocabularyWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
+
+
+class _VocabularyReader(DefaultParamsReader):
+    def load(self, path: str) -> VocabularyCoderModel:
+        model = super().load(path)
+        model.vocabulary = SparkSession.active().read.parquet(f"{path}/vocabulary")
+        return model
+
+
+class VocabularyCoderModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable,
+                           DefaultParamsWritable):
+    """``vocabulary`` is a table of ``i`` (column index), ``v`` (value) and ``code``,
+    written with the model."""
+    vocabulary: DataFrame
+
+    def write(self) -> DefaultParamsWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _VocabularyReader(cls)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        small = self.vocabulary.count() <= BROADCAST_VALUES
+        for i, (c, out) in enumerate(zip(self.getInputCols(), _outputs(self))):
+            codes = self.vocabulary.where(F.col("i") == i).select(
+                F.col("v").alias("_value"), F.col("code").alias("_code"))
+            value = F.coalesce(F.col(c).cast("string"), F.lit(MISSING))
+            df = df.join(F.broadcast(codes) if small else codes, value == F.col("_value"), "left") \
+                .withColumn(out, F.coalesce("_code", F.lit(0)).cast("int")).drop("_value", "_code")
+        return df
+
+
+class VocabularyCoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
+                      DefaultParamsWritable):
+    """Codes as :class:`OrdinalCoder` gives them, for columns with up to millions of
+    values: the vocabulary is numbered in parallel and never leaves the executors."""
+
+    def __init__(self, inputCols=None, outputCols=None):
+        super().__init__()
+        if inputCols is not None:
+            self._set(inputCols=list(inputCols))
+        if outputCols is not None:
+            self._set(outputCols=list(outputCols))
+
+    def _fit(self, df: DataFrame) -> VocabularyCoderModel:
+        values = stored(_distinct_values(df, self.getInputCols()).repartitionByRange("i", "v")
+                        .withColumn("part", F.spark_partition_id()), "vocabulary")
+        sizes = values.groupBy("i", "part").count()  # a row per partition, about
+        earlier = Window.partitionBy("i").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("i", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0))
+                               .alias("offset"))
+        within = Window.partitionBy("i", "part").orderBy("v")
+        code = (F.col("offset") + F.row_number().over(within)).cast("int")
+        model = VocabularyCoderModel()
+        model.vocabulary = stored(values.join(F.broadcast(offsets), ["i", "part"]).select(
+            "i", "v", code.alias("code")), "vocabulary")
+        model._set(inputCols=self.getInputCols())
+        if self.isDefined("outputCols"):
+            model._set(outputCols=self.getOutputCols())
+        return model

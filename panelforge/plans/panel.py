@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from panelforge.functions.codes import market_from_code
 from panelforge.functions.numeric import div
 from panelforge.operators import features as feat
-from panelforge.operators.evaluation import rank_ic_daily, rank_ic_summary
+from panelforge.operators.evaluation import rank_correlation, rank_ic_summary
 from panelforge.operators.normalize import nan_to_null, normalize_panel
+from panelforge.operators.ordering import with_average_rank
 from panelforge.operators.panel import duplicate_key_report, unique_rows_per_key
 from panelforge.operators.splits import drop_incomplete, preview, split_label
+from panelforge.session import stored
 from panelforge.sources.tables import read_table
 
 PANEL_COLUMNS = ("date", "stock_code", "open", "close", "high", "low", "volume",
@@ -179,11 +181,14 @@ def panel_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily Spearman correlation of each model input with the forward
-    return over the kept rows, summarised per feature. The features are
-    unpivoted so that one grouped ranking covers them all."""
-    kept = drop_incomplete(vendor_features(spark, data_dir))
-    long = kept.unpivot(["date", "future_ret"], list(feat.NUMERIC_FEATURES), "feature", "value")
-    daily = rank_ic_daily(long, "value", "future_ret", ["feature", "date"])
+    return over the kept rows, summarised per feature. Returns are ranked once for
+    all features; these are unpivoted so that one grouped ranking covers them."""
+    names = list(feat.NUMERIC_FEATURES)
+    kept = drop_incomplete(vendor_features(spark, data_dir)).select("date", "future_ret", *names)
+    ranked = stored(with_average_rank(kept, "future_ret", ["date"], "ret_rank"), "ranked")
+    long = ranked.unpivot(["date", "ret_rank"], names, "feature", "value")
+    long = with_average_rank(long, "value", ["feature", "date"], "value_rank")
+    daily = rank_correlation(long, "value_rank", "ret_rank", ["feature", "date"])
     return rank_ic_summary(daily, ["feature"]).select(
         "feature", "n_dates", "rank_ic_mean", "rank_ic_std", "rank_ic_ir")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import sampling
 from panelforge.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES
-from panelforge.operators.preprocess import MedianImputer, OrdinalCoder, PopulationScaler
+from panelforge.operators.preprocess import (MedianImputer, OrdinalCoder, PopulationScaler,
+                                             VocabularyCoder)
 from panelforge.sources.tables import read_table
 
 TARGET = "Survived"
@@ -57,7 +58,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category codes of the rows to predict, learned from training rows."""
-    model = OrdinalCoder(inputCols=CATEGORIES, outputCols=CODES).fit(training_rows(spark, data_dir))
+    model = VocabularyCoder(CATEGORIES, CODES).fit(training_rows(spark, data_dir))
     return model.transform(rows_to_predict(spark, data_dir)).select(KEY, *CODES)
 
 

@@ -2,6 +2,7 @@
 request scoring (batch and stream agree)."""
 
 
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -125,6 +126,15 @@ def test_stream_restart_answers_each_request_once(spark, odd, tmp_path):
     assert 0 < first < len(got)
     assert len(got) == n_ok and got.request_id.is_unique
 
+    # retries of everything, two months later, and one request that is new
+    late = first_half.tail(500).assign(received_at=lambda rows: rows.received_at + pd.Timedelta(days=60))
+    new = late.tail(1).assign(request_id=-1, payload="not json")
+    pd.concat([late, new]).to_parquet(src / "requests_3.parquet", coerce_timestamps="us")
+    q = request_stream.start_request_stream(spark, str(src.parent), model_dir, work)
+    q.awaitTermination()
+    assert request_stream.read_answers(spark, work).count() == n_ok
+    assert spark.read.parquet(f"{work}/quarantine").where("request_id = -1").count() == 1
+
 
 def test_training_job_on_csv_files(spark, sf0001, tmp_path):
     import os

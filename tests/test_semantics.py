@@ -13,8 +13,10 @@ from panelforge.operators import evaluation as ev
 from panelforge.operators import features as feat
 from panelforge.operators import portfolio as pf
 from panelforge.operators.normalize import normalize_panel
+from panelforge.operators.ordering import with_average_rank
 from panelforge.operators.panel import unique_rows_per_key
-from panelforge.operators.preprocess import MedianImputer, OrdinalCoder, PopulationScaler
+from panelforge.operators.preprocess import (MedianImputer, OrdinalCoder, PopulationScaler,
+                                             VocabularyCoder)
 from panelforge.operators.sampling import balanced_weights, stratified_folds, stratified_holdout
 from panelforge.operators.splits import split_by_time
 
@@ -247,3 +249,24 @@ def test_grouped_auc_matches_brute_force(spark):
         neg = [s for gg, y, s in rows if gg == g and y == 0]
         brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
         assert got[g] == pytest.approx(brute, abs=1e-12)
+
+
+def test_average_ranks_inside_value_ranges(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS g", "floor(sqrt(id * 7919 % 3001)) AS v", "id")
+    rows = rows.withColumn("v", F.when(F.col("id") == 5, float("inf")).otherwise(F.col("v")))
+    ranked = with_average_rank(rows, "v", ["g"], "r")
+    found = ranked.toPandas()
+    assert (found.r == found.groupby("g").v.rank()).all() and len(found) == 3000
+
+
+def test_vocabulary_table_gives_the_same_codes(spark, tmp_path):
+    names = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "concat('é', hex(hash(id))) AS a", "if(id % 3 = 0, NULL, id % 5) AS b")
+    new = names.orderBy("a").limit(2000).union(
+        spark.createDataFrame([("unseen", 99), (None, None)], "a string, b long"))
+    expected = OrdinalCoder(["a", "b"], ["x", "y"]).fit(names).transform(new)
+    fitted = VocabularyCoder(["a", "b"], ["x", "y"]).fit(names)
+    fitted.write().save(str(tmp_path / "coder"))
+    found = type(fitted).load(str(tmp_path / "coder")).transform(new)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert found.agg(F.max("x")).first()[0] > 10_000
