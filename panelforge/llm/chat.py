@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelforge.llm.columns import renamed
 from panelforge.sources.tables import read_table
 
-TURNS_PER_PART = 64
+TURNS_PER_PART = 64     # of hashes
+TURNS_PER_TEXT = 4096   # a longer conversation makes several texts
 LAST = (1 << 62)
 
 
@@ -53,14 +54,14 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv, copies`` of the conversations that are not the beginning of a
+    """``conv, n, copies`` of the conversations that are not the beginning of a
     longer one. Of equal conversations the smallest id stays."""
     places = prefix_hashes(turns)
     same = ["n", "a", "b"]
     ends = places.filter("whole").groupBy(*same).agg(F.min("conv").alias("conv"),
                                                      F.count("*").alias("copies"))
     continued = places.filter(~F.col("whole")).select(*same).distinct()
-    return ends.join(continued, same, "left_anti").select("conv", "copies")
+    return ends.join(continued, same, "left_anti").select("conv", "n", "copies")
 
 
 def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -69,11 +70,11 @@ def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col:
 
     Conversations are compared by turn number, role and text of all turns.
     ``copies`` counts equal ones. Exactly repeated rows count once; different
-    rows with one turn number all stay, in order of role and text. Rows without
-    a turn number come last, and those without a conversation are ignored. A
+    rows with one turn number all stay, in order of role and text. Turns without
+    a number come last, and those without a conversation are ignored. A
     null role is rendered as ``unknown`` and a null text as an empty one.
-    Markers of the format inside a text are broken up. A conversation of over
-    64 turn numbers is continued in further parts.
+    Markers of the format inside a text are broken up. A conversation of more than
+    4,096 turns, too long for one task, is continued in further parts.
     """
     turns = (renamed(conversations, conv=conv_col, turn=turn_col, role=role_col, text=text_col)
              .filter(F.col("conv").isNotNull())
@@ -82,8 +83,10 @@ def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col:
     rendered = F.transform("turns", lambda t: F.concat(
         F.lit("<|im_start|>"), plain(F.coalesce(t.role, F.lit("unknown"))), F.lit("\n"),
         plain(F.coalesce(t.text, F.lit(""))), F.lit("<|im_end|>\n")))
+    part = F.when(F.col("n") <= TURNS_PER_TEXT, 0).otherwise(
+        F.least(F.floor(F.col("turn") / TURNS_PER_TEXT), "n"))
     return (turns.join(maximal_conversations(turns), "conv")
-            .groupBy("conv", F.floor(F.col("turn") / TURNS_PER_PART).alias("part"))
+            .groupBy("conv", part.alias("part"))
             .agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"),
                  F.first("copies").alias("copies"))
             .select(F.col("conv").alias("conv_id"), "part", F.size("turns").alias("n_turns"),

@@ -14,7 +14,6 @@ from panelforge.llm.edit_search import PassageFinder
 from panelforge.sources.tables import read_table
 
 CHARS_PER_EDIT = 12   # eight edits per hundred characters
-LEAST_CHARS = 40
 BLOCK_CHARS = 2_000_000
 
 
@@ -34,13 +33,13 @@ def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list
 
 
 def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT,
-               least_chars: int = LEAST_CHARS, id_col: str = "doc_id", text_col: str = "text",
+               id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Every benchmark item that a document contains.
 
     Texts are compared by their lower-case words. An item may differ by one edit
-    per ``chars_per_edit`` of its characters; items of under ``least_chars`` must occur
-    word for word. Null and empty texts match nothing.
+    per ``chars_per_edit`` of its characters, so short ones must occur word for word.
+    Null and empty texts match nothing. Of equally good places the first one counts.
 
     Returns ``id, item_id, edits, start, end`` for the best place of each item
     in each row of ``docs``; places are code points of the text. Repeated rows
@@ -53,7 +52,7 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
 
     def search(block):
         def find(batches):
-            finder = PassageFinder(block, chars_per_edit, least_chars)
+            finder = PassageFinder(block, chars_per_edit)
             for batch in batches:
                 for at, text in enumerate(whole_texts(batch["text"])):
                     if found := finder.find(text):
@@ -75,13 +74,13 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
 
 
 def without_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT,
-                  least_chars: int = LEAST_CHARS, text_col: str = "text",
+                  text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs`` without the rows in which ``find_items`` would find an item. All
     columns stay, and rows with a null or empty text stay."""
     def keep(block):
         def clean(batches):
-            finder = PassageFinder(block, chars_per_edit, least_chars)
+            finder = PassageFinder(block, chars_per_edit)
             for batch in batches:
                 yield batch.filter(pa.array(
                     [not finder.find(text) for text in whole_texts(batch[text_col])], pa.bool_()))

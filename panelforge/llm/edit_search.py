@@ -2,7 +2,9 @@
 
 With an error budget of k, a passage is cut into k + 1 pieces. At least one of
 them must occur unchanged wherever the passage occurs with at most k edits, so
-only places around exact hits of pieces are compared in full.
+only places around exact hits of pieces are looked at. Of 2k + 2 smaller pieces,
+k edits leave at least k + 2 as they are; places with fewer are passed over, such as
+those that share no more than a common phrase. The others are compared in full.
 """
 
 from __future__ import annotations
@@ -48,27 +50,30 @@ def letter_masks(pattern: str) -> dict[str, int]:
     return dict(masks)
 
 
+def cut(text: str, pieces: int) -> list[tuple[int, str]]:
+    """``text`` in ``pieces`` of nearly equal length, each with its place."""
+    bounds = [len(text) * i // pieces for i in range(pieces + 1)]
+    return [(start, text[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
 class PassageFinder:
     """Searches texts for many passages at once.
 
     ``passages`` are ``(id, text)``. The budget of each is one edit per
-    ``chars_per_edit`` characters of its plain text. Passages with fewer than
-    ``least_chars`` would match too much that way; they must occur as whole words
-    and without edits.
+    ``chars_per_edit`` characters of its plain text. The spaces before and after it
+    are part of it, so a short passage matches whole words only.
     """
 
-    def __init__(self, passages: list[tuple], chars_per_edit: int, least_chars: int):
-        self.passages = [(key, text) for key, text in ((key, plain(t)) for key, t in passages)
+    def __init__(self, passages: list[tuple], chars_per_edit: int):
+        self.passages = [(key, f" {text} ") for key, text in ((key, plain(t)) for key, t in passages)
                          if text]
-        self.exact = [len(text) < least_chars for _, text in self.passages]
-        self.budgets = [0 if exact else len(text) // chars_per_edit
-                        for (_, text), exact in zip(self.passages, self.exact)]
+        self.budgets = [(len(text) - 2) // chars_per_edit for _, text in self.passages]
         self.masks: dict[int, dict[str, int]] = {}
+        self.small: dict[int, list[str]] = {}
         pieces = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(self.passages, self.budgets)):
-            bounds = [len(text) * i // (budget + 1) for i in range(budget + 2)]
-            for start, end in zip(bounds, bounds[1:]):
-                pieces[text[start:end]].append((number, start))
+            for start, piece in cut(text, budget + 1):
+                pieces[piece].append((number, start))
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, (len(piece), places))
@@ -80,13 +85,12 @@ class PassageFinder:
         that occurs, with places in ``text`` as given."""
         if not self.passages:
             return []
-        short = plain(text)
+        short = f" {plain(text)} "
         starts = defaultdict(set)
         for last, (size, places) in self.pieces.iter(short):
-            whole = (last < size or short[last - size] == " ") and short[last + 1:last + 2] in " "
             for number, offset in places:
-                if self.exact[number] and (number in starts or not whole):
-                    continue
+                if not self.budgets[number] and number in starts:
+                    continue  # the first exact match is as good as any
                 # Hits at nearly the same start belong to one place.
                 at = last + 1 - size - offset
                 starts[number].add(at // (self.budgets[number] + 1))
@@ -97,13 +101,29 @@ class PassageFinder:
                 found.append((self.passages[number][0], *match))
         return self._places_in(text, found) if found else []
 
+    def _may_hold(self, number: int, part: str) -> bool:
+        """Whether ``part`` has as many small pieces of a passage as any match must."""
+        if number not in self.small:
+            self.small[number] = [piece for _, piece in
+                                  cut(self.passages[number][1], 2 * self.budgets[number] + 2)]
+        left = self.budgets[number]
+        for piece in self.small[number]:
+            if piece not in part:
+                left -= 1
+                if left < 0:
+                    return False
+        return True
+
     def _best(self, number: int, places: list[int], text: str) -> tuple[int, int, int] | None:
         pattern, budget = self.passages[number][1], self.budgets[number]
-        masks = self.masks.setdefault(number, letter_masks(pattern))
-        best = None
+        if number not in self.masks:
+            self.masks[number] = letter_masks(pattern)
+        masks, best = self.masks[number], None
         for place in places:
             start = max(0, place * (budget + 1) - budget)
             end = (place + 1) * (budget + 1) + len(pattern) + budget
+            if not self._may_hold(number, text[start:end]):
+                continue
             errors, stop = closest(pattern, masks, text[start:end])
             if errors <= budget and (best is None or errors < best[0]):
                 best = (errors, start, start + stop)
@@ -121,7 +141,7 @@ class PassageFinder:
         words, at = [], 0
         for m in WORD.finditer(text):
             size = len(m[0].lower())
-            words.append((at, at + size, m.start(), m.end()))
+            words.append((at + 1, at + 1 + size, m.start(), m.end()))
             at += size + 1
         return [(key, errors,
                  min(w[2] for w in words if w[1] > start),

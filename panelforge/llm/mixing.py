@@ -144,9 +144,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes, repeats counted."""
+    """How many words of each document the training mix takes, repeats counted, and
+    the place in the mix where it first comes up."""
     sizes, pieces = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return sizes.join(taken, "row", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")

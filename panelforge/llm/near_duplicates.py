@@ -15,6 +15,19 @@ SIMILAR_PERCENT = 80
 GROUP_SHINGLES = 100_000   # most shingles that are compared in one go, about
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The distinct values of 64-bit hashes cut to 48 bits. Even two sets of 20,000
+    shingles together have two with one value only three times in a million."""
+    return np.unique(hashes & np.uint64((1 << 48) - 1)).astype("<u8").view(np.uint8) \
+        .reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of ``sets`` that are similar enough, as many as it takes to connect
     all that any such pairs connect.
@@ -45,7 +58,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def shingled(docs: DataFrame, words: int) -> DataFrame:
     """``row, id, n, first, second, bands, shingles`` of every document with a
     word: size, two hashes of its whole set, band keys, and the set itself as
-    four bytes per shingle."""
+    six bytes per shingle."""
     def read(batches):
         shingler, minhash = Shingler(words), CirculantMinHash()
         for batch in batches:
@@ -58,7 +71,7 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
                 pa.array([int(((s ^ (s >> np.uint64(29))) * odd).sum(dtype=np.uint64)
                               .view(np.int64)) for s in sets], pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())),
-                pa.array([np.unique(s.astype(np.uint32)).tobytes() for s in sets], pa.binary())],
+                pa.array([packed(s) for s in sets], pa.binary())],
                 ["row", "id", "n", "first", "second", "bands", "shingles"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -106,7 +119,7 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
                     yield found()
                     group, nodes, held = key, [], []
                 nodes.append(node)
-                held.append(np.frombuffer(shingles, np.uint32))
+                held.append(unpacked(shingles))
         yield found()
 
     groups = broadcast_if_small(saved(candidate_groups(sets)))

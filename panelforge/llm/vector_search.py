@@ -104,7 +104,8 @@ def nearest_vectors(vectors: DataFrame, queries_where, k: int = 5, scale: int =
     Components are whole numbers, floor(``scale`` * x), so that scores are exact;
     ties go to the smaller id. A query's own id is no candidate. Vectors with
     missing or infinite components take no part, and shorter ones count as
-    ending in zeros. Pivots, and first bounds for the queries, come from a fixed
+    ending in zeros. A query whose id occurs several times is searched for once, by
+    the least of its vectors; other repeated rows are neighbours each. Pivots, and first bounds for the queries, come from a fixed
     sample of 2,048 vectors; every vector is filed. Queries are searched in
     blocks of 8,192 against all rings.
     """
@@ -169,7 +170,8 @@ def nearest_vectors(vectors: DataFrame, queries_where, k: int = 5, scale: int =
         return index.mapInArrow(look, "query_id long, id long, score long")
 
     blocks, block = [], []
-    for row in whole.filter(queries_where(F.col("id"))).orderBy("id").toLocalIterator():
+    queries = whole.filter(queries_where(F.col("id"))).groupBy("id").agg(F.min("v").alias("v"))
+    for row in queries.orderBy("id").toLocalIterator():
         block.append(row)
         if len(block) == QUERY_BLOCK:
             blocks.append(search(block))
