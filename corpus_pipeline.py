@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads what the one before it wrote, so that a failed run can go on
-from the last finished stage and no stage depends on any one executor.
+Each stage reads what the one before it wrote, so that no stage depends on any one
+executor or repeats the work of another.
 """
 
 from __future__ import annotations
@@ -27,6 +27,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
             .select(*(F.col(f"`{name}`") for name in docs.columns)))
 
 
+def with_mark(docs: DataFrame) -> DataFrame:
+    """``doc`` (all columns of a row), ``mark``, ``text`` and ``source``. Rows have one mark if
+    they have one id and one text, so rows that share an id, or have none, stay apart,
+    and no column of ``docs`` can clash with others."""
+    mark = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"),
+                    F.xxhash64(F.lit(1), "text"))
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+                       mark.alias("mark"), "text", "source")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near copies, the one with the smallest id.
 
@@ -34,10 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     judged each by its own text. Of a row that comes several times one stays.
     Texts without words are copies of nothing, and all of them stay.
     """
-    mark = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"),
-                    F.xxhash64(F.lit(1), "text"))
-    marked = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
-                         mark.alias("mark"), "text")
+    marked = with_mark(docs)
     found = saved(near_duplicates(marked, id_col="mark").filter("n_shingles > 0")
                   .groupBy(F.col("id").alias("mark"))
                   .agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
@@ -57,17 +64,25 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Documents as often, and in the order, that the mix of sources takes them.
 
     A document counts as taken in a round through its source if the mix has at
-    least half of its words. Texts without words add nothing to a mix.
+    least half of its words. Texts without words add nothing to a mix. Repeated
+    rows count, and are taken, as often as they occur.
     """
-    sizes, pieces = mix_sources(docs)
+    marked = with_mark(docs)
+    sizes, pieces = mix_sources(marked, id_col="mark")
     rounds = pieces.groupBy("row", "round").agg(F.sum("words").alias("words"),
                                                 F.min("slot").alias("slot"))
     taken = saved(rounds.join(sizes, "row").filter(2 * F.col("words") >= F.col("size"))
-                  .groupBy(F.col("id").alias("taken_id"), "round").agg(F.min("slot").alias("slot"))
-                  .select("taken_id", "slot"))
-    return (docs.join(broadcast_if_small(taken), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .repartitionByRange("slot", "taken_id").sortWithinPartitions("slot", "taken_id")
-            .select(*(docs[f"`{name}`"] for name in docs.columns)))
+                  .select(F.col("id").alias("mark"), "row", "round", "slot"))
+    repeated = saved(taken.groupBy("mark").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+                     .filter("first < last").select("mark"))
+    found = marked.join(broadcast_if_small(taken), "mark")
+    if not repeated.isEmpty():
+        # Each repeated row was joined with what all of them are taken for.
+        again = found.join(broadcast_if_small(repeated), "mark", "left_semi")
+        found = (found.join(broadcast_if_small(repeated), "mark", "left_anti")
+                 .union(again.dropDuplicates(["row", "round"])))
+    return (found.repartitionByRange("slot", "mark").sortWithinPartitions("slot", "mark")
+            .select("doc.*"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
