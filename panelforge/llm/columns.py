@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,17 @@ def whole_texts(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text_col: str = "text"
+                  ) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a million bytes of text, to bound what is
+    unpacked at once; a longer text makes a batch of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(np.diff(np.cumsum(sizes) // RUN_CHARS)) + 1
+        for start, end in zip([0, *ends], [*ends, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def text_runs(texts: list[str], most: int = RUN_CHARS) -> Iterator[tuple[int, int]]:
     """Index ranges over ``texts`` of about ``most`` characters each, to bound
     what is worked on at once; a longer text makes a range of its own."""

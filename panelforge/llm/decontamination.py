@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.columns import renamed, whole_texts
+from panelforge.llm.columns import renamed, small_batches, whole_texts
 from panelforge.llm.edit_search import PassageFinder
 from panelforge.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
     def search(block):
         def find(batches):
             finder = PassageFinder(block, chars_per_edit)
-            for batch in batches:
+            for batch in small_batches(batches):
                 for at, text in enumerate(whole_texts(batch["text"])):
                     if found := finder.find(text):
                         ids = pa.concat_arrays([batch["id"].slice(at, 1)] * len(found))
@@ -81,7 +81,7 @@ def without_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS
     def keep(block):
         def clean(batches):
             finder = PassageFinder(block, chars_per_edit)
-            for batch in batches:
+            for batch in small_batches(batches, text_col):
                 yield batch.filter(pa.array(
                     [not finder.find(text) for text in whole_texts(batch[text_col])], pa.bool_()))
         return clean

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.columns import broadcast_if_small, renamed, saved, whole_texts
+from panelforge.llm.columns import (broadcast_if_small, renamed, saved, small_batches,
+                                    whole_texts)
 from panelforge.llm.minhash import SHINGLE_WORDS, CirculantMinHash, Shingler
 from panelforge.sources.tables import read_table
 
@@ -61,7 +62,7 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
     six bytes per shingle."""
     def read(batches):
         shingler, minhash = Shingler(words), CirculantMinHash()
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingler.shingles(text) for text in whole_texts(batch["text"])]
             bands = [minhash.bands(minhash.signature(s)) if len(s) else [] for s in sets]
             odd = np.uint64(0x9E3779B97F4A7C15)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.additive_model import AdditiveModel
-from panelforge.llm.columns import renamed, whole_texts
+from panelforge.llm.columns import renamed, small_batches, whole_texts
 from panelforge.llm.labelled import in_fold, labelled_sample
 from panelforge.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     Only these features reach the driver, a few numbers per row.
     """
     def features(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_features(whole_texts(batch["text"])).tolist(), pa.list_(pa.float64())),
                  batch["label"]], ["x", "label"])
@@ -68,7 +68,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel,
     """``docs`` with the column ``quality_score``, from 0 to 1, in place of any
     of that name. Null texts score as empty ones; all rows and columns stay."""
     def score(batches):
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             scores = model.score(_features(whole_texts(batch[text_col])))
             keep = [i for i, name in enumerate(batch.schema.names) if name != "quality_score"]
             yield pa.RecordBatch.from_arrays(
