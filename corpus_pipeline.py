@@ -67,22 +67,23 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     least half of its words. Texts without words add nothing to a mix. Repeated
     rows count, and are taken, as often as they occur.
     """
-    marked = with_mark(docs)
+    marked = with_mark(docs).withColumn(
+        "mark", F.struct(F.xxhash64("mark"), F.xxhash64(F.lit(1), "mark")))
     sizes, pieces = mix_sources(marked, id_col="mark")
     rounds = pieces.groupBy("row", "round").agg(F.sum("words").alias("words"),
                                                 F.min("slot").alias("slot"))
     taken = saved(rounds.join(sizes, "row").filter(2 * F.col("words") >= F.col("size"))
-                  .select(F.col("id").alias("mark"), "row", "round", "slot"))
+                  .select(F.col("id").alias("mark"), "row", "slot"))
     repeated = saved(taken.groupBy("mark").agg(F.min("row").alias("first"), F.max("row").alias("last"))
                      .filter("first < last").select("mark"))
-    found = marked.join(broadcast_if_small(taken), "mark")
+    slots = broadcast_if_small(taken.drop("row"))
     if not repeated.isEmpty():
-        # Each repeated row was joined with what all of them are taken for.
-        again = found.join(broadcast_if_small(repeated), "mark", "left_semi")
-        found = (found.join(broadcast_if_small(repeated), "mark", "left_anti")
-                 .union(again.dropDuplicates(["row", "round"])))
-    return (found.repartitionByRange("slot", "mark").sortWithinPartitions("slot", "mark")
-            .select("doc.*"))
+        # One of equal rows stands for all that the mix takes of them.
+        some = broadcast_if_small(repeated)
+        marked = marked.join(some, "mark", "left_anti").union(
+            marked.join(some, "mark", "left_semi").dropDuplicates(["mark"]))
+    return (marked.join(slots, "mark").repartitionByRange("slot", "mark")
+            .sortWithinPartitions("slot", "mark").select("doc.*"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
