@@ -264,9 +264,13 @@ def test_vocabulary_table_gives_the_same_codes(spark, tmp_path):
         "concat('é', hex(hash(id))) AS a", "if(id % 3 = 0, NULL, id % 5) AS b")
     new = names.orderBy("a").limit(2000).union(
         spark.createDataFrame([("unseen", 99), (None, None)], "a string, b long"))
-    expected = OrdinalCoder(["a", "b"], ["x", "y"]).fit(names).transform(new)
+    rows = names.collect()
+    codes = [{v: i for i, v in enumerate(sorted({"missing" if r[c] is None else str(r[c]) for r in rows}), 1)}
+             for c in (0, 1)]
     fitted = VocabularyCoder(["a", "b"], ["x", "y"]).fit(names)
     fitted.write().save(str(tmp_path / "coder"))
-    found = type(fitted).load(str(tmp_path / "coder")).transform(new)
-    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
-    assert found.agg(F.max("x")).first()[0] > 10_000
+    found = type(fitted).load(str(tmp_path / "coder")).transform(new).collect()
+    assert len(found) == 2002 and max(r.x for r in found) > 1000
+    for r in found:
+        expected = [code.get("missing" if v is None else str(v), 0) for code, v in zip(codes, (r.a, r.b))]
+        assert [r.x, r.y] == expected
