@@ -8,7 +8,8 @@ from panelforge.operators.normalize import coerce_types
 from panelforge.plans import training
 from panelforge.plans.classifiers import labelled, logistic_pipeline, score_rows
 from panelforge.plans.prepare import normalized_broker_panel
-from panelforge.session import shared_dir
+from panelforge.session import job_dir
+from panelforge.sources.versions import current_version
 
 
 def panel(spark, *dates):
@@ -34,7 +35,7 @@ def test_a_given_format_is_read_and_other_text_fails(spark):
 def test_rejected_broker_rows_are_written_once(spark, sf0001):
     for _ in range(2):
         kept = normalized_broker_panel(spark, sf0001).count()
-    rejected = spark.read.parquet(f"{shared_dir(spark)}/normalized-broker/quarantine")
+    rejected = spark.read.parquet(f"{current_version(spark, job_dir(spark, 'normalized-broker'))}/quarantine")
     total = spark.read.parquet(f"{sf0001}/broker_panel.parquet").count()
     assert kept + rejected.count() == total
     assert rejected.filter("reason is null").isEmpty()
