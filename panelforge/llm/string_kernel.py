@@ -1,128 +1,195 @@
-"""A support vector machine on words with a gapped-subsequence kernel.
-
-Two words are alike if they share many runs of three letters in order, with or
-without other characters between them; each character that such a run spans
-weighs it down. So ``id.i0t`` stays close to ``idiot``. A few words serve as
-Nyström landmarks: every word is described by its kernel values with them, and
-a linear machine is fitted to that. As each kernel value is itself a sum over
-shared runs, the fitted machine folds into one weight per run of letters, and
-scoring a word is a sum of table entries.
+"""A support vector machine on short stretches of text with a gapped-subsequence kernel.
+
+Two stretches are alike if they share many runs of four letters in order, where one
+other may stand between each letter and the next; each such gap weighs a run down.
+Digits, signs and spaces between single letters don't count. So ``id.i0t``,
+``idxiot`` and ``i d i o t`` stay close to ``idiot``. A stretch's
+kernel value with itself is 1, and one without runs has 0 with all.
+
+Some stretches serve as Nyström landmarks: each stretch is described by its kernel
+values with them, and a linear machine is fitted to that. A kernel value is a sum
+over shared runs, so the fitted machine folds into one weight for each run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-LETTERS = 64          # codes; 0 is any character that is no letter
-EDGE = LETTERS - 1    # stands before and after every word
-WIDTH = 26            # characters looked at together, edges included
-SPAN = 7              # most characters that a run of three letters may span
-DECAY = 0.6
-WORDS_AT_ONCE = 20_000
-OFFSETS = [(b, c) for c in range(2, SPAN) for b in range(1, c)]
+LETTERS = 32          # codes; 0 stands for characters that don't count
+SPACE = LETTERS - 1
+RUNS = LETTERS ** 4
+WIDTH = 24            # characters of a stretch; the next one starts half-way
+STRIDE = WIDTH // 2
+DECAY = 0.4
+CHARS_AT_ONCE = 1_000_000
+ROUNDING = 1e-5       # more than sums of single-precision weights can be off
 
 
 def _letter_codes() -> np.ndarray:
     """Code of each of the first 65,536 characters: a to z have their own, and
-    other letters share the rest."""
-    codes = np.zeros(1 << 16, np.int64)
+    other letters share four."""
+    codes = np.zeros(1 << 16, np.int32)
     for point in range(1 << 16):
-        if chr(point).isalpha():
-            codes[point] = 1 + point - 97 if 97 <= point < 123 else 27 + point % (EDGE - 27)
+        char = chr(point)
+        if char.isspace():
+            codes[point] = SPACE
+        elif char.isalpha():
+            codes[point] = point - 96 if 97 <= point < 123 else 27 + point % 4
     return codes
 
 
 CODES = _letter_codes()
-
-
-def _encoded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of each word between its edges, and the word of each row.
-    Words too long for a row go on in further, overlapping rows."""
-    room = WIDTH - 2
-    parts, owner = [], []
-    for i, word in enumerate(words):
-        for at in range(0, max(1, len(word) - room // 2), room // 2):
-            parts.append(word[at:at + room])
-            owner.append(i)
-    points = np.frombuffer("".join(p.ljust(room, "\0") for p in parts)
-                           .encode("utf-32-le", "replace"), np.uint32).reshape(-1, room)
-    rows = np.zeros((len(parts), WIDTH), np.int64)
-    rows[:, 1:-1] = CODES[np.minimum(points, len(CODES) - 1)]
-    rows[:, 0] = EDGE
-    rows[np.arange(len(parts)), 1 + np.fromiter(map(len, parts), np.int64)] = EDGE
-    return rows, np.array(owner)
-
-
-def _runs(rows: np.ndarray):
-    """For every way to space three letters: their joint codes, which of them
-    are letters, and the weight."""
-    for b, c in OFFSETS:
-        first, second, third = rows[:, :-c], rows[:, b:WIDTH - c + b], rows[:, c:]
-        yield ((first * LETTERS + second) * LETTERS + third,
-               (first > 0) & (second > 0) & (third > 0), DECAY ** c)
-
-
-def _word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each word's runs over the word's own length as a
-    vector; the greatest of its rows counts."""
-    out = np.full(len(words), -np.inf)
-    for start in range(0, len(words), WORDS_AT_ONCE):
-        rows, owner = _encoded(words[start:start + WORDS_AT_ONCE])
-        total, norm = np.zeros(len(rows)), np.full(len(rows), 1e-9)
-        for runs, valid, weight in _runs(rows):
-            total += weight * (weights[runs] * valid).sum(1)
-            norm += weight ** 2 * valid.sum(1)
-        np.maximum.at(out, start + owner, total / np.sqrt(norm))
-    return out
-
-
-def _run_vector(word: str) -> np.ndarray:
-    """A landmark's own weights of runs, scaled as in ``_word_scores``."""
-    out, norm = np.zeros(LETTERS ** 3), 1e-9
-    for runs, valid, weight in _runs(_encoded([word[:WIDTH - 2]])[0]):
-        np.add.at(out, runs[valid], weight)
-        norm += weight ** 2 * valid.sum()
-    return out / np.sqrt(norm)
-
-
-def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
-    return np.stack([_word_scores(words, _run_vector(mark)) for mark in landmarks], 1)
-
-
-@dataclass
-class WordMachine:
-    weights: np.ndarray
-    bias: float
-
-    def margins(self, words: list[str]) -> np.ndarray:
-        """Signed distance of each word; positive ones look like label 1."""
-        return _word_scores(words, self.weights) + self.bias
-
-    @classmethod
-    def fit(cls, words: list[str], labels: np.ndarray, landmarks: list[str],
-            cost: float = 10.0, steps: int = 30) -> WordMachine:
-        """Least squared hinge loss, by Newton steps on the rows inside the
-        margin; both labels weigh the same in total."""
-        among = kernel(landmarks, landmarks)
-        values, vectors = np.linalg.eigh((among + among.T) / 2)
-        keep = values > 1e-6 * values.max()
-        root = vectors[:, keep] / np.sqrt(values[keep])
-        x = np.column_stack([kernel(words, landmarks) @ root, np.ones(len(words))])
-        y = np.where(labels > 0, 1.0, -1.0)
-        share = np.where(y > 0, (y > 0).sum(), (y < 0).sum())
-        weight = cost * len(y) / (2 * share)
-        ridge = np.eye(x.shape[1])
-        ridge[-1, -1] = 1e-6
-        w = np.zeros(x.shape[1])
-        for _ in range(steps):
-            inside = y * (x @ w) < 1
-            scaled = x[inside].T * weight[inside]
-            new = np.linalg.solve(ridge + scaled @ x[inside], scaled @ y[inside])
-            if np.allclose(new, w, atol=1e-8):
-                break
-            w = new
-        per_landmark = root @ w[:-1]
-        return cls(sum(a * _run_vector(mark) for a, mark in zip(per_landmark, landmarks)),
-                   float(w[-1]))
+FULL = np.ones((LETTERS,) * 4, bool)   # runs without code 0
+for axis in range(4):
+    FULL[(slice(None),) * axis + (0,)] = False
+FULL = FULL.ravel()
+
+
+def letters(text: str) -> np.ndarray:
+    """Codes of a text in lower case, with a space before and after. Characters that
+    are neither letters nor spaces are passed over, spaces in a row count as one, and
+    letters that stand apart (``i d i o t``) are joined. Zeros fill the last stretch."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    codes = CODES[np.minimum(points, len(CODES) - 1)]
+    codes = codes[codes > 0]
+    codes = codes[np.concatenate([[True], (codes[1:] != SPACE) | (codes[:-1] != SPACE)])]
+    space = codes == SPACE
+    apart = np.zeros(len(codes), bool)
+    apart[2:-2] = space[2:-2] & space[:-4] & space[4:]
+    codes = codes[~apart]
+    filled = np.zeros((max(1, -(-len(codes) // STRIDE)) + 1) * STRIDE, np.int32)
+    filled[:len(codes)] = codes
+    return filled
+
+
+def stretches(codes: np.ndarray) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(codes, WIDTH)[::STRIDE]
+
+
+def runs(codes: np.ndarray):
+    """For every way to space four letters along the last axis: steps from the first
+    to the last, gaps, and the number of the run that starts at each place."""
+    pairs = {step: codes[..., :-step] * LETTERS + codes[..., step:] for step in (1, 2)}
+    for a, b, c in product((1, 2), repeat=3):
+        places = codes.shape[-1] - a - b - c
+        yield (a + b + c, a + b + c - 3,
+               pairs[a][..., :places] * LETTERS ** 2 + pairs[c][..., a + b:a + b + places])
+
+
+def vectors(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, run and value of every entry of the stretches' vectors of length 1."""
+    found = np.sort(np.concatenate([run * 4 + gaps for _, gaps, run in runs(rows)], 1), 1)
+    run = found >> 2
+    value = DECAY ** np.arange(4)
+    value = value[found & 3] * FULL[run]
+    first = np.ones(run.shape, bool)
+    first[:, 1:] = run[:, 1:] != run[:, :-1]
+    at = np.flatnonzero(first)
+    total, row = np.add.reduceat(value.ravel(), at), at // run.shape[1]
+    length = np.sqrt(np.bincount(row, total ** 2, len(rows)))
+    some = total > 0
+    return row[some], run.ravel()[at][some], total[some] / length[row[some]]
+
+
+def products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Inner product of each stretch's vector with a weight for each run."""
+    row, run, value = vectors(rows)
+    return np.bincount(row, value * weights[run], len(rows))
+
+
+class StretchFinder:
+    """Finds the ``k`` stretches of a text whose vectors have the highest positive
+    inner products with a weight for each run."""
+
+    def __init__(self, weights: np.ndarray, k: int):
+        self.weights, self.k = weights, k
+        self.both = (weights + 1j * FULL).astype(np.complex64)   # looked up together
+
+    def _upper_bounds(self, codes: np.ndarray) -> np.ndarray:
+        """At least the product of every stretch where that is positive: a vector is
+        no shorter than if each of its runs occurred once."""
+        start = np.arange(0, len(codes) - WIDTH + 1, STRIDE)
+        by_span: dict[int, np.ndarray] = {}
+        for span, _, run in runs(codes):
+            found = self.both.take(run)
+            by_span[span] = by_span[span] + found if span in by_span else found
+        total, square = np.zeros(len(start)), np.full(len(start), 1e-12)
+        for span, found in by_span.items():
+            sums = np.concatenate([[0], np.cumsum(found, dtype=complex)])
+            sums = sums[start + WIDTH - span] - sums[start]
+            total += DECAY ** (span - 3) * sums.real
+            square += DECAY ** (2 * span - 6) * sums.imag
+        return total / np.sqrt(square) + ROUNDING
+
+    def highest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The highest products, filled up with 0, and their stretches. Only
+        stretches whose bound is high enough are worked out, and texts of over a
+        million characters are read in overlapping parts."""
+        values, rows = np.zeros(self.k), np.zeros((self.k, WIDTH), np.int32)
+        for at in range(0, max(1, len(text)), CHARS_AT_ONCE):
+            codes = letters(text[at:at + CHARS_AT_ONCE + WIDTH])
+            bounds, windows = self._upper_bounds(codes), stretches(codes)
+            order = np.argsort(-bounds, kind="stable")
+            start, size = 0, 2 * self.k
+            while start < len(order) and bounds[order[start]] > max(values[-1], ROUNDING):
+                some = windows[order[start:start + size]]
+                found = np.concatenate([values, products(some, self.weights)])
+                best = np.argsort(-found, kind="stable")[:self.k]
+                values, rows = found[best], np.concatenate([rows, some])[best]
+                start, size = start + size, min(4 * size, 4096)
+        return values, rows
+
+
+class Landmarks:
+    """Describes stretches by their kernel values with a few of them, turned so that
+    inner products of descriptions come near kernel values."""
+
+    def __init__(self, rows: np.ndarray):
+        row, run, value = vectors(rows)
+        self.runs, column = np.unique(run, return_inverse=True)
+        self.vectors = np.zeros((len(self.runs), len(rows)), np.float32)
+        self.vectors[column, row] = value
+        among = (self.vectors.T @ self.vectors).astype(float)
+        values, axes = np.linalg.eigh(among)
+        keep = values > 1e-4 * values.max()
+        self.turn = axes[:, keep] / np.sqrt(values[keep])
+
+    def kernel(self, rows: np.ndarray) -> np.ndarray:
+        place = np.full(RUNS, -1)
+        place[self.runs] = np.arange(len(self.runs))
+        out = np.zeros((len(rows), self.vectors.shape[1]))
+        for start in range(0, len(rows), 256):
+            row, run, value = vectors(rows[start:start + 256])
+            shared = place[run] >= 0
+            block = np.zeros((len(rows[start:start + 256]), len(self.runs)), np.float32)
+            block[row[shared], place[run[shared]]] = value[shared]
+            out[start:start + 256] = block @ self.vectors
+        return out
+
+    def describe(self, rows: np.ndarray) -> np.ndarray:
+        return self.kernel(rows) @ self.turn
+
+    def run_weights(self, w: np.ndarray) -> np.ndarray:
+        """A linear machine on descriptions as one weight for each run."""
+        out = np.zeros(RUNS, np.float32)
+        out[self.runs] = self.vectors @ (self.turn @ w)
+        return out
+
+
+def fit_machine(x: np.ndarray, positive: np.ndarray, cost: float = 3.0, steps: int = 30
+                ) -> np.ndarray:
+    """Weights of the columns of ``x`` with the least squared hinge loss, by Newton
+    steps on the rows inside the margin. The offset isn't returned."""
+    x, y = np.column_stack([x, np.ones(len(x))]), np.where(positive, 1.0, -1.0)
+    ridge = np.eye(x.shape[1]) / cost
+    ridge[-1, -1] = 1e-6
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        inside = x[y * (x @ w) < 1]
+        new = np.linalg.solve(ridge + inside.T @ inside, inside.T @ y[y * (x @ w) < 1])
+        if np.allclose(new, w, atol=1e-8):
+            break
+        w = new
+    return w[:-1]

@@ -1,8 +1,7 @@
-"""Scores of how likely a document is to insult, from its most insulting word."""
+"""Scores of how likely a document is to insult, from its most insulting stretches."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,108 +10,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.additive_model import sigmoid
-from panelforge.llm.columns import renamed, saved, whole_texts
+from panelforge.llm.columns import renamed, saved, small_batches, whole_texts
 from panelforge.llm.labelled import in_fold, labelled_sample
-from panelforge.llm.string_kernel import WordMachine
+from panelforge.llm.string_kernel import (FULL, RUNS, WIDTH, Landmarks, StretchFinder,
+                                          fit_machine, letters, products, runs)
 from panelforge.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
 FOLDS, HELD_OUT = 5, 0
-INSULTS, OTHERS = 400, 3_000   # words to learn from, at most
-LANDMARKS = 120
-CACHED_WORDS = 200_000
-PUNCTUATION = "\"'.,;:!?()[]{}*|"
-SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
+LANDMARKS = 400     # of each label, at most
+HIGHEST = 3         # stretches of a text that count
+ROUNDS = 2
+PARTS = 5           # of the training texts, each scored by a machine that hasn't seen it
 
 
-def distinct_words(text: str) -> set[str]:
-    """Words in lower case without punctuation around them; letters that stand
-    apart (``i d i o t``) make one more word together."""
-    text = text.lower()
-    words = {word.strip(PUNCTUATION) for word in text.split()}
-    words.update(re.sub(r"\s", "", m[0]) for m in SPACED_OUT.finditer(text))
-    words.discard("")
-    return words
-
+@dataclass
+class ToxicityModel:
+    """A weight for each run of letters, and the slopes and offset that turn the
+    highest products in a text into a probability."""
+    weights: np.ndarray
+    slopes: np.ndarray
 
-def words_in_place(text: str) -> set[tuple[str, str]]:
-    """Each word with the one before it."""
-    words = [word.strip(PUNCTUATION) for word in text.lower().split()]
-    return {(word, before) for before, word in zip(["", *words], words) if word}
+    def probability(self, values: np.ndarray) -> np.ndarray:
+        return sigmoid(values @ self.slopes[:-1] + self.slopes[-1])
 
 
-@dataclass
-class ToxicityModel:
-    """A word machine and the slope and offset that turn the greatest margin in
-    a text into a probability. Without a machine every text has one score."""
-    machine: WordMachine | None
-    slope: float
-    offset: float
-
-    def text_margins(self, texts: list[str], known: dict[str, float]) -> list[tuple[float, str]]:
-        """Greatest margin among the words of each text, and that word."""
-        words = [distinct_words(text) for text in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [word for word in set().union(*words) if word not in known]
-        known.update(zip(new, self.machine.margins(new).tolist()))
-        known[""] = -10.0
-        return [max((known[word], word) for word in found or ("",)) for found in words]
-
-    def score(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
-        margins = np.zeros(len(texts)) if self.machine is None else np.array(
-            [margin for margin, _ in self.text_margins(texts, known)], float)
-        return sigmoid(self.slope * margins + self.offset)
-
-
-def _telling_words(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words that occur in label 1 far more than chance allows, and others.
-
-    Occurrences after the same word count once, because passages that are
-    copied between documents say nothing new. A word counts as telling if the
-    likelihood ratio of its two rates would be this high by chance for less
-    than one word in the whole sample. The others
-    are the most frequent ones and as many drawn by hash. Both lists are
-    bounded, and both come from counts over all sampled texts.
-    """
-    def words(batches):
-        for batch in batches:
+def _run_contrast(sample: DataFrame, n0: int, n1: int) -> np.ndarray:
+    """First weights: by how many standard errors the share of texts with a run
+    differs between the labels. There are about a million runs at most."""
+    def counts(batches):
+        found = np.zeros((2, RUNS), np.int64)
+        for batch in small_batches(batches):
             for text, label in zip(whole_texts(batch["text"]), batch["label"].to_pylist()):
-                found = words_in_place(text)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([word for word, _ in found], pa.string()),
-                     pa.array([before for _, before in found], pa.string()),
-                     pa.array([label] * len(found), pa.int64())], ["word", "before", "label"])
-
-    size = sample.agg(F.count("*").alias("n"), F.sum("label").alias("n1")).first()
-    if not size.n1 or size.n1 == size.n:
-        return [], []
-    places = (sample.mapInArrow(words, "word string, before string, label long")
-              .groupBy("word", "before").agg(F.min("label").alias("label")))
-    counts = saved(places.groupBy("word").agg(
-        F.count("*").alias("n"), F.sum("label").alias("n1")))
-    rate, part = size.n1 / size.n, F.col("n1") / F.col("n")
-    term = lambda k, p, q: F.when(k > 0, k * F.log(p / q)).otherwise(0.0)
-    ratio = 2 * (term(F.col("n1"), part, F.lit(rate))
-                 + term(F.col("n") - F.col("n1"), 1 - part, F.lit(1 - rate)))
-    rated = counts.withColumn("ratio", F.when(part > rate, ratio).otherwise(0.0))
-    least = 2 * np.log(max(2, counts.filter("n > 1").count()))
-    telling = rated.filter((F.col("ratio") > least) & (part > 0.5))
-    other = rated.filter("ratio < 2")
-    take = lambda rows, n, *order: [r.word for r in rows.orderBy(*order, "word").limit(n).collect()]
-    frequent = take(other, OTHERS // 2, F.desc("n"))
-    drawn = take(other, OTHERS // 2, F.xxhash64("word"))
-    return take(telling, INSULTS, F.desc("ratio")), list(dict.fromkeys(frequent + drawn))
-
-
-def _logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the label's probability by margin (ridge Newton)."""
-    x, w = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
+                found[label, np.unique(np.concatenate([r for *_, r in runs(letters(text))]))] += 1
+        run = np.flatnonzero(found.any(0) & FULL)
+        yield pa.RecordBatch.from_arrays([pa.array(run), *map(pa.array, found[:, run])],
+                                         ["run", "n0", "n1"])
+
+    rows = (sample.mapInArrow(counts, "run long, n0 long, n1 long")
+            .groupBy("run").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow())
+    with0, with1 = rows["n0"].to_numpy(), rows["n1"].to_numpy()
+    error = np.sqrt((with0 + with1 + 1) / (n0 + n1) * (1 / n0 + 1 / n1))
+    weights = np.zeros(RUNS, np.float32)
+    weights[rows["run"].to_numpy()] = ((with1 + 0.5) / (n1 + 1) - (with0 + 0.5) / (n0 + 1)) / error
+    return weights
+
+
+def _highest_stretches(sample: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Label and highest stretches of every sampled text, in a fixed order."""
+    def found(batches):
+        finder = StretchFinder(weights, HIGHEST)
+        for batch in small_batches(batches):
+            rows = [finder.highest(text)[1].astype(np.uint8).tobytes()
+                    for text in whole_texts(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())],
+                                             ["label", "rows"])
+
+    rows = sorted((r.label, bytes(r.rows)) for r in
+                  sample.mapInArrow(found, "label int, rows binary").collect())
+    codes = np.frombuffer(b"".join(r for _, r in rows), np.uint8).astype(np.int32)
+    return np.array([label for label, _ in rows]), codes.reshape(-1, HIGHEST, WIDTH)
+
+
+def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Slopes and offset of the label's probability (ridge Newton)."""
+    x, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = sigmoid(x @ w)
-        slope = x.T @ (labels - p) - 0.1 * w
-        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
+        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(w)),
+                                x.T @ (labels - p) - 0.1 * w)
+    return w
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
@@ -120,56 +87,55 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
                  ) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents.
 
-    The machine is fitted twice: the second time also with the words that the
-    first one rated highest in texts labelled 0, the worst of them as landmarks. Only word lists of bounded
-    length and one margin per sampled text reach the driver.
+    A document's label says that it insults somewhere, not where. So each round
+    finds the stretches that look most insulting so far. The highest one of each
+    text labelled 1 is learned as an insult, and the highest ones of texts labelled
+    0 as harmless, together with those of earlier rounds. Only these few stretches
+    of each sampled text reach the driver. If a label is missing, every text gets
+    the same score.
     """
     sample = saved(labelled_sample(docs, labels, label_col, folds, held_out, most))
-    insults, others = _telling_words(sample)
-    if not insults or not others:
-        share = sample.agg(F.avg("label")).first()[0]
-        share = min(max(share or 0.0, 0.001), 0.999)
-        return ToxicityModel(None, 0.0, float(np.log(share / (1 - share))))
-
-    def fit(others: list[str], near: list[str]) -> tuple[ToxicityModel, list]:
-        spread = others[::max(1, 4 * len(others) // LANDMARKS)]
-        marks = dict.fromkeys([*insults[:LANDMARKS], *near[:LANDMARKS // 2], *spread])
-        machine = WordMachine.fit(insults + others, np.repeat([1, 0], [len(insults), len(others)]),
-                                  list(marks))
-        model = ToxicityModel(machine, 1.0, 0.0)
-
-        def margins(batches):
-            known: dict[str, float] = {}
-            for batch in batches:
-                found = model.text_margins(whole_texts(batch["text"]), known)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([m for m, _ in found], pa.float64()),
-                     pa.array([word[:100] for _, word in found]), batch["label"]],
-                    ["margin", "word", "label"])
-
-        rows = sample.mapInArrow(margins, "margin double, word string, label int").collect()
-        return model, sorted(rows)
-
-    model, rows = fit(others, [])
-    highest = {r.word: r.margin for r in rows if r.label == 0 and r.margin > -0.5}
-    near = sorted(highest.keys() - set(insults) - {""}, key=lambda word: (-highest[word], word))
-    if near:
-        model, rows = fit(list(dict.fromkeys(others + near[:OTHERS])), near)
-    model.slope, model.offset = _logistic(np.array([r.margin for r in rows]),
-                                          np.array([r.label for r in rows], float))
-    return model
+    size = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("n1")).first()
+    if size.n1 in (0, size.n):
+        share = min(max(size.n1 / max(size.n, 1), 0.001), 0.999)
+        return ToxicityModel(np.zeros(RUNS, np.float32),
+                             np.append(np.zeros(HIGHEST), np.log(share / (1 - share))))
+
+    weights = _run_contrast(sample, size.n - size.n1, size.n1)
+    harmless, their_part = np.zeros((0, WIDTH), np.int32), np.zeros(0, int)
+    for _ in range(ROUNDS):
+        label, rows = _highest_stretches(sample, weights)
+        part = np.arange(len(rows)) % PARTS
+        insults, insult_part = rows[label == 1, 0], part[label == 1]
+        harmless, first = np.unique(np.concatenate([harmless, rows[label == 0].reshape(-1, WIDTH)]),
+                                    axis=0, return_index=True)
+        their_part = np.concatenate([their_part, np.repeat(part[label == 0], HIGHEST)])[first]
+        spread = lambda some: some[::-(-len(some) // LANDMARKS)]
+        marks = Landmarks(np.concatenate([spread(insults), spread(harmless)]))
+        x = marks.describe(np.concatenate([insults, harmless]))
+        positive = np.arange(len(x)) < len(insults)
+        weights = marks.run_weights(fit_machine(x, positive))
+
+    values, x_part = np.zeros(rows.shape[:2]), np.concatenate([insult_part, their_part])
+    for k in range(PARTS):
+        unseen = marks.run_weights(fit_machine(x[x_part != k], positive[x_part != k]))
+        values[part == k] = products(rows[part == k].reshape(-1, WIDTH), unseen).reshape(-1, HIGHEST)
+    values = -np.sort(-np.maximum(values, 0), 1)
+    return ToxicityModel(weights, _logistic(values, label))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """``id, score`` of every row, from 0 to 1. Null and empty texts score as
-    texts without a word. Other columns of ``docs`` are ignored."""
+    """``id, score`` of every row, from 0 to 1; repeated rows are scored alike, each
+    on its own. Null and empty texts score as texts without any insult. Other
+    columns of ``docs`` are ignored."""
     def score(batches):
-        known: dict[str, float] = {}
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(model.score(whole_texts(batch["text"]), known),
-                                       pa.float64())], ["id", "score"])
+        finder = StretchFinder(model.weights, HIGHEST)
+        for batch in small_batches(batches):
+            values = [finder.highest(text)[0] for text in whole_texts(batch["text"])]
+            scores = model.probability(np.array(values).reshape(-1, HIGHEST))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())],
+                                             ["id", "score"])
 
     rows = renamed(docs, id=id_col, text=text_col)
     return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")

@@ -1,8 +1,12 @@
 import random
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.llm import string_kernel
+from panelforge.llm.labelled import in_fold
 from panelforge.llm.mixing import Share, mix_sources, set_targets
 from panelforge.llm.quality import document_quality, fit_quality, score_quality
 from panelforge.llm.toxicity import fit_toxicity, score_toxicity
@@ -62,6 +66,57 @@ def test_toxicity_sees_disguised_insults(spark, odd_docs, no_docs):
     assert score_toxicity(odd_docs, empty).filter("score < 0.5").count() == odd_docs.count()
 
 
+def test_insult_of_several_plain_words_is_learned(spark):
+    # Made-up sentences: the three words insult only in a row.
+    draw, plain = random.Random(5), ["taken", "mosal", "ridor", "lunmi", "veska", "natbo", "pelu"]
+    rows = []
+    for i in range(500):
+        words = draw.choices(plain, k=24) + ["old", "wet", "sock"]
+        draw.shuffle(words)
+        if i % 4 == 0:
+            words[9:9] = ["old", "wet", "sock"]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
+    scored = score_toxicity(table, model).join(table.select(F.col("doc_id").alias("id"), "toxic"), "id")
+    unseen = scored.filter(in_fold("id", 5, 0))
+    assert unseen.filter((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count() > 0.9 * unseen.count()
+
+
+def plain_vector(codes):
+    """Runs of four letters with at most one character between neighbours."""
+    out = {}
+    for places in combinations(range(len(codes)), 4):
+        steps = [b - a for a, b in pairwise(places)]
+        run = tuple(int(codes[p]) for p in places)
+        if max(steps) <= 2 and all(run):
+            out[run] = out.get(run, 0) + string_kernel.DECAY ** (sum(steps) - 3)
+    length = sum(v * v for v in out.values()) ** 0.5
+    return {run: v / length for run, v in out.items()}
+
+
+def test_string_kernel_equals_plain_sums():
+    texts = ["aaaa", "banana banana", "you i.d.i.o.t!", "idiot", "é ß 1 2 x", "some idi0t here"]
+    rows = np.stack([string_kernel.stretches(string_kernel.letters(t))[0] for t in texts])
+    plain = [plain_vector(row) for row in rows]
+    expected = [[sum(v * b.get(run, 0) for run, v in a.items()) for b in plain] for a in plain]
+    got = string_kernel.Landmarks(rows).kernel(rows)
+    assert np.allclose(got, expected, atol=1e-6)
+    assert np.allclose(np.diag(got), [1 if vector else 0 for vector in plain], atol=1e-6)
+
+
+def test_highest_stretches_equal_a_full_search():
+    draw = np.random.default_rng(3)
+    finder = string_kernel.StretchFinder(
+        (draw.normal(0, 1, string_kernel.RUNS) * string_kernel.FULL).astype(np.float32), 3)
+    for size in (0, 1, 30, 5_000):
+        text = "".join(draw.choice(list("aab  c.d"), size))
+        rows = string_kernel.stretches(string_kernel.letters(text))
+        every = np.maximum(string_kernel.products(rows, finder.weights), 0)
+        expected = np.sort(np.append(every, [0, 0, 0]))[::-1][:3]
+        assert np.allclose(finder.highest(text)[0], expected)
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0001"])
 def test_pipeline_keeps_columns_until_it_packs(spark, table, request, tmp_path):
     import corpus_pipeline
