@@ -14,3 +14,8 @@ def market_from_code(code) -> Column:
     code = F.col(code) if isinstance(code, str) else code
     letters = F.regexp_extract(code, r"^([A-Za-z]+)", 1)
     return F.coalesce(F.nullif(letters, F.lit("")), F.lit("unknown"))
+
+
+def code_without_market(code: str) -> Column:
+    """The code without the letters before it, or after its last dot, that name a market."""
+    return F.regexp_replace(F.col(code), r"^[A-Za-z]+|\.[A-Za-z]+$", "")

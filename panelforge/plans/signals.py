@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.numeric import finite_or_null
 from panelforge.operators import evaluation as ev
 from panelforge.operators import portfolio as pf
 from panelforge.plans.panel import beats_median_labels, forward_returns
+from panelforge.session import stored
 from panelforge.sources.tables import read_table
 
 SCORE_KEY = ("date", "model", "stock_code")
@@ -241,3 +243,31 @@ def selection_turnover(spark: SparkSession, data_dir: str, q: float = 0.8) -> Da
     out = joined.where(F.col("prev_date").isNotNull()).groupBy("model", "date").agg(
         F.count(F.lit(1)).alias("n_selected"), F.count("_held").alias("n_kept"))
     return out.withColumn("turnover", 1 - F.col("n_kept") / F.col("n_selected"))
+
+
+def portfolio_by_industry(spark: SparkSession, data_dir: str, model: str = TREE_MODEL,
+                          q: float = 0.8) -> DataFrame:
+    """Mean weight and return contribution of each industry in the top-quantile
+    portfolio, beside those in all scored stocks, over the backtest's dates.
+
+    Stocks are added up per day and industry first, so what is weighed afterwards has
+    one row for each of these. Stocks without a known industry are ``unknown``.
+    """
+    flagged = pf.top_quantile_flags(signal_scores(spark, data_dir, model), "pred_prob", q)
+    rows = _with_future_ret(spark, data_dir, flagged).withColumn("ret", finite_or_null("future_ret"))
+    info = read_table(spark, data_dir, "stock_info").select("stock_code", "industry")
+    rows = rows.where(F.col("ret").isNotNull()).join(info, "stock_code", "left")
+    picked = F.col("selected") == 1
+    per_day = rows.groupBy("date", F.coalesce("industry", F.lit("unknown")).alias("industry")).agg(
+        F.count_if(picked).alias("n"), F.sum(F.when(picked, F.col("ret")).otherwise(0.0)).alias("sum"),
+        F.count(F.lit(1)).alias("market_n"), F.sum("ret").alias("market_sum"))
+    day = Window.partitionBy("date")
+    weighed = stored(per_day.withColumns({"day_n": F.sum("n").over(day),
+                                          "day_market_n": F.sum("market_n").over(day)})
+                     .where(F.col("day_n") > 0), "industry-days")
+    n_days = weighed.select("date").distinct().count()
+    mean = lambda part, whole: F.sum(F.col(part) / F.col(whole)) / n_days
+    return weighed.groupBy("industry").agg(
+        mean("n", "day_n").alias("weight"), mean("market_n", "day_market_n").alias("market_weight"),
+        mean("sum", "day_n").alias("contribution"),
+        mean("market_sum", "day_market_n").alias("market_contribution"))

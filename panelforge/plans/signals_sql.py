@@ -298,3 +298,24 @@ LEFT JOIN picks y ON y.model = p.model AND y.stock_code = p.stock_code AND y.dat
 WHERE d.prev_date IS NOT NULL
 GROUP BY p.model, p.date
 """
+
+PORTFOLIO_BY_INDUSTRY_SQL = WITH_SCORES + """,
+flag AS (
+  SELECT s.*, pred_prob >= quantile_cont(pred_prob, 0.8) OVER (PARTITION BY date) AS picked
+  FROM scores s WHERE model = 'gbdt_v3'
+),
+held AS (
+  SELECT f.date, picked, future_ret, COALESCE(industry, 'unknown') AS industry,
+    count(*) FILTER (WHERE picked) OVER (PARTITION BY f.date) AS n,
+    count(*) OVER (PARTITION BY f.date) AS market_n
+  FROM flag f JOIN rets USING (stock_code, date) LEFT JOIN stock_info USING (stock_code)
+  WHERE isfinite(future_ret)
+),
+days AS (SELECT count(DISTINCT date) AS d FROM held WHERE n > 0)
+SELECT industry,
+  sum(CASE WHEN picked THEN 1 / n ELSE 0 END) / any_value(d) AS weight,
+  sum(1 / market_n) / any_value(d) AS market_weight,
+  sum(CASE WHEN picked THEN future_ret / n ELSE 0 END) / any_value(d) AS contribution,
+  sum(future_ret / market_n) / any_value(d) AS market_contribution
+FROM held, days WHERE n > 0 GROUP BY industry
+"""
