@@ -24,6 +24,8 @@ WIDTH = 24            # characters of a stretch; the next one starts half-way
 STRIDE = WIDTH // 2
 DECAY = 0.4
 CHARS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 256
+BLOCK_ROWS = 4_096
 ROUNDING = 1e-5       # more than sums of single-precision weights can be off
 
 
@@ -95,8 +97,12 @@ def vectors(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Inner product of each stretch's vector with a weight for each run."""
-    row, run, value = vectors(rows)
-    return np.bincount(row, value * weights[run], len(rows))
+    out = np.zeros(len(rows))
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        row, run, value = vectors(rows[start:start + ROWS_AT_ONCE])
+        part = out[start:start + ROWS_AT_ONCE]
+        part += np.bincount(row, value * weights[run], len(part))
+    return out
 
 
 class StretchFinder:
@@ -147,49 +153,58 @@ class Landmarks:
     inner products of descriptions come near kernel values."""
 
     def __init__(self, rows: np.ndarray):
-        row, run, value = vectors(rows)
-        self.runs, column = np.unique(run, return_inverse=True)
-        self.vectors = np.zeros((len(self.runs), len(rows)), np.float32)
-        self.vectors[column, row] = value
-        among = (self.vectors.T @ self.vectors).astype(float)
-        values, axes = np.linalg.eigh(among)
+        mark, run, value = vectors(rows)
+        order = np.argsort(run, kind="stable")
+        self.size, self.mark, self.run, self.value = len(rows), mark[order], run[order], value[order]
+        values, axes = np.linalg.eigh(self.kernel(rows))
         keep = values > 1e-4 * values.max()
         self.turn = axes[:, keep] / np.sqrt(values[keep])
 
     def kernel(self, rows: np.ndarray) -> np.ndarray:
-        place = np.full(RUNS, -1)
-        place[self.runs] = np.arange(len(self.runs))
-        out = np.zeros((len(rows), self.vectors.shape[1]))
-        for start in range(0, len(rows), 256):
-            row, run, value = vectors(rows[start:start + 256])
-            shared = place[run] >= 0
-            block = np.zeros((len(rows[start:start + 256]), len(self.runs)), np.float32)
-            block[row[shared], place[run[shared]]] = value[shared]
-            out[start:start + 256] = block @ self.vectors
+        """Kernel value of each stretch with each landmark, from their shared runs."""
+        out = np.zeros((len(rows), self.size))
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            row, run, value = vectors(rows[start:start + ROWS_AT_ONCE])
+            first = np.searchsorted(self.run, run)
+            shared = np.searchsorted(self.run, run, "right") - first
+            entry = np.repeat(np.arange(len(run)), shared)
+            other = np.arange(len(entry)) + np.repeat(first - np.cumsum(shared) + shared, shared)
+            block = out[start:start + ROWS_AT_ONCE]
+            block += np.bincount(row[entry] * self.size + self.mark[other],
+                                 value[entry] * self.value[other], block.size).reshape(block.shape)
         return out
 
     def describe(self, rows: np.ndarray) -> np.ndarray:
-        return self.kernel(rows) @ self.turn
+        out = np.zeros((len(rows), self.turn.shape[1]), np.float32)
+        for start in range(0, len(rows), BLOCK_ROWS):
+            at = slice(start, start + BLOCK_ROWS)
+            out[at] = self.kernel(rows[at]) @ self.turn
+        return out
 
     def run_weights(self, w: np.ndarray) -> np.ndarray:
         """A linear machine on descriptions as one weight for each run."""
-        out = np.zeros(RUNS, np.float32)
-        out[self.runs] = self.vectors @ (self.turn @ w)
-        return out
+        part = self.value * (self.turn @ w[:-1])[self.mark]
+        return np.bincount(self.run, part, RUNS).astype(np.float32)
 
 
-def fit_machine(x: np.ndarray, positive: np.ndarray, cost: float = 3.0, steps: int = 30
-                ) -> np.ndarray:
-    """Weights of the columns of ``x`` with the least squared hinge loss, by Newton
-    steps on the rows inside the margin. The offset isn't returned."""
-    x, y = np.column_stack([x, np.ones(len(x))]), np.where(positive, 1.0, -1.0)
-    ridge = np.eye(x.shape[1]) / cost
-    ridge[-1, -1] = 1e-6
-    w = np.zeros(x.shape[1])
+def fit_machine(x: np.ndarray, positive: np.ndarray, use: np.ndarray, cost: float = 3.0,
+                steps: int = 30) -> np.ndarray:
+    """Weights of the columns of ``x``, and an offset, with the least squared hinge
+    loss on the rows ``use``, by Newton steps on those inside the margin."""
+    size = x.shape[1] + 1
+    w = np.zeros(size)
     for _ in range(steps):
-        inside = x[y * (x @ w) < 1]
-        new = np.linalg.solve(ridge + inside.T @ inside, inside.T @ y[y * (x @ w) < 1])
-        if np.allclose(new, w, atol=1e-8):
+        square, right = np.eye(size) / cost, np.zeros(size)
+        square[-1, -1] = 1e-6
+        for start in range(0, len(x), BLOCK_ROWS):
+            at = slice(start, start + BLOCK_ROWS)
+            y = np.where(positive[at], 1.0, -1.0)
+            inside = use[at] & (y * (x[at] @ w[:-1] + w[-1]) < 1)
+            block = np.column_stack([x[at][inside], np.ones(inside.sum())])
+            square += block.T @ block
+            right += block.T @ y[inside]
+        new = np.linalg.solve(square, right)
+        if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return w[:-1]
+    return w

@@ -90,7 +90,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     A document's label says that it insults somewhere, not where. So each round
     finds the stretches that look most insulting so far. The highest one of each
     text labelled 1 is learned as an insult, and the highest ones of texts labelled
-    0 as harmless, together with those of earlier rounds. Only these few stretches
+    0 as harmless, together with those of earlier rounds that
+    still lie near insults. Only these few stretches
     of each sampled text reach the driver. If a label is missing, every text gets
     the same score.
     """
@@ -114,11 +115,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
         marks = Landmarks(np.concatenate([spread(insults), spread(harmless)]))
         x = marks.describe(np.concatenate([insults, harmless]))
         positive = np.arange(len(x)) < len(insults)
-        weights = marks.run_weights(fit_machine(x, positive))
+        w = fit_machine(x, positive, np.ones(len(x), bool))
+        weights = marks.run_weights(w)
+        x_part = np.concatenate([insult_part, their_part])
+        near = (x @ w[:-1] + w[-1] > -1)[len(insults):]
+        harmless, their_part = harmless[near], their_part[near]
 
-    values, x_part = np.zeros(rows.shape[:2]), np.concatenate([insult_part, their_part])
+    values = np.zeros(rows.shape[:2])
     for k in range(PARTS):
-        unseen = marks.run_weights(fit_machine(x[x_part != k], positive[x_part != k]))
+        unseen = marks.run_weights(fit_machine(x, positive, x_part != k))
         values[part == k] = products(rows[part == k].reshape(-1, WIDTH), unseen).reshape(-1, HIGHEST)
     values = -np.sort(-np.maximum(values, 0), 1)
     return ToxicityModel(weights, _logistic(values, label))
