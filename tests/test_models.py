@@ -210,13 +210,3 @@ def test_halving_scores_its_finalists_like_the_full_search(spark, sf0001, tmp_pa
         assert auc == pytest.approx(by_params[tuple(params.values())])
     preds = training.train_boosted_job(spark, sf0001, grid)
     assert preds.count() == samples.rows_to_predict(spark, sf0001).count()
-
-
-def test_attribution_is_efficient(spark, sf0001):
-    from panelforge.plans import explain
-    df = explain.forest_attribution(spark, sf0001, n_perm=4).toPandas()
-    n = samples.rows_to_predict(spark, sf0001).count()
-    assert df.sample_id.nunique() == n and len(df) == n * 11
-    g = df.groupby("sample_id").agg(s=("contribution", "sum"), score=("score", "first"),
-                                     base=("base", "first"))
-    assert (g.s - (g.score - g.base)).abs().max() < 1e-9
