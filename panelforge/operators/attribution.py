@@ -37,7 +37,8 @@ def _switched(rows: DataFrame, key: str, background: DataFrame, n: int, vector_c
     x = x.withColumn("_place", F.transform(
         "_place", lambda p: F.when(F.col("_back") == 1, F.lit(d - 1) - p).otherwise(p)))
     draw = F.xxhash64(F.lit(seed), F.col("_m"), F.col("_back"), F.col(key))
-    x = x.withColumn("_at", F.pmod(draw, F.lit(n)) + 1).join(background, "_at")
+    # As large as the training rows: merged, not broadcast.
+    x = x.withColumn("_at", F.pmod(draw, F.lit(n)) + 1).join(background.hint("merge"), "_at")
 
     # Both orders end at the row itself, which is scored once, with the forward one.
     x = x.select(key, "_m", "_back", "_x", "_b", "_place",
@@ -91,7 +92,7 @@ def sampled_shapley(rows: DataFrame, key: str, vector_col: str, background: Data
         squares = F.aggregate("features", F.lit(0.0), lambda total, f: total + f["std_error"] ** 2)
         open_keys = known.where((F.col("pairs") == upto)
                                 & (squares > len(names) * tolerance ** 2)).select(key)
-        unsure = stored(rows.join(open_keys, key, "left_semi"))
+        unsure = stored(rows.join(open_keys.hint("merge"), key, "left_semi"))
         if unsure.isEmpty():
             return known.select(key, F.inline("features"), "score", "base", "pairs")
         done, upto = upto, min(2 * upto, most_pairs)

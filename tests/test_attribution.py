@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from panelforge.operators.attribution import sampled_shapley
+from panelforge.operators.attribution import _switched, sampled_shapley
 from panelforge.plans import explain, samples
 
 NAMES = ["a", "b", "c", "d"]
@@ -71,6 +71,14 @@ def test_uncertain_rows_get_more_orders(spark):
     assert len(both) == 4 and np.allclose(both.contribution_x, both.contribution_y)
 
 
+def test_background_rows_are_not_broadcast(spark, capsys):
+    rows = frame(spark, [[1., 2., 3., 4.]]).select("id", vector_to_array("x").alias("_x"))
+    background = spark.range(1, 3).select(F.col("id").alias("_at"), F.lit([0.] * 4).alias("_b"))
+    _switched(rows, "id", background, 2, "x", scorer(sum), 4, range(2), 1).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_rows(spark):
     none = frame(spark, [[0.] * 4]).where(F.lit(False))
     assert sampled_shapley(none, "id", "x", frame(spark, [[0.] * 4]), scorer(sum), NAMES).isEmpty()
