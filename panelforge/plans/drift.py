@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.numeric import finite_or_null
 from panelforge.operators.features import NUMERIC_FEATURES
-from panelforge.operators.quantiles import exact_quantiles
+from panelforge.operators.quantiles import exact_quantile_columns
 from panelforge.operators.requests import first_arrivals, parse_request_bodies
 from panelforge.plans.samples import training_rows
 from panelforge.session import stored
@@ -27,9 +25,8 @@ def by_feature(rows: DataFrame, *keep: str) -> DataFrame:
 
 def value_spread(values: DataFrame, groups: list[str], prefix: str) -> DataFrame:
     """Exact quantiles of each group's values, one column for each of ``POINTS``."""
-    found = [exact_quantiles(values, "value", q, groups, f"{prefix}_{name}")
-             for name, q in POINTS.items()]
-    return reduce(lambda left, right: left.join(right, groups), found)
+    return exact_quantile_columns(values, "value", {f"{prefix}_{name}": q for name, q in POINTS.items()},
+                                  groups)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +36,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Each request counts once, in the month of its first arrival. Quantiles are found
     without bringing a month's values together, and only they are joined.
     """
-    requests = parse_request_bodies(first_arrivals(read_table(spark, data_dir, "score_requests")))
-    ok = requests.where(F.col("status") == "ok").withColumn(
-        "month", F.trunc("received_at", "month"))
-    sent = stored(by_feature(ok, "month"), "request-values")
+    requests = read_table(spark, data_dir, "score_requests").select("request_id", "received_at", "payload")
+    # Stored before rows are picked by status, as each use of it in a filter parses the body again.
+    parsed = stored(parse_request_bodies(first_arrivals(requests))
+                    .select("status", F.trunc("received_at", "month").alias("month"), *NUMERIC_FEATURES),
+                    "request-values")
+    sent = by_feature(parsed.where(F.col("status") == "ok"), "month")
     trained = stored(by_feature(training_rows(spark, data_dir)), "training-values")
     groups = ["feature", "month"]
     counts = sent.groupBy(*groups).agg(F.count("value").alias("n_values"))

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from panelforge.operators.quantiles import approx_quantiles, exact_medians, exact_quantiles
+from panelforge.operators.quantiles import (approx_quantiles, exact_medians, exact_quantile_columns,
+                                            exact_quantiles)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,16 @@ def test_exact_quantiles(groups, q):
             assert got[name] == pytest.approx(want, abs=1e-12), name
 
 
+def test_several_quantiles_at_once(groups):
+    df, values = groups
+    wanted = {"high": 0.9, "low": 0.1, "middle": 0.5, "near": 0.5001}
+    got = {r["g"]: r for r in exact_quantile_columns(df, "v", wanted, ["g"]).collect()}
+    assert set(got) == set(values)
+    for name in set(values) - {"ends"}:
+        for out, q in wanted.items():
+            assert got[name][out] == pytest.approx(np.quantile(values[name], q), abs=1e-12), (name, out)
+
+
 def test_sketched_threshold_selects_the_same_rows(groups):
     df, values = groups
     got = {r["g"]: r["quantile"] for r in approx_quantiles(df, "v", 0.8, ["g"]).collect()}
