@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.llm.columns import (broadcast_if_small, renamed, saved, small_batches,
@@ -86,18 +86,20 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
 
     Keys that the same sets share are looked at once. A key with more shingles
     than fit one comparison is split into blocks, and every two of its blocks
-    make a group, so that each pair still meets.
+    make a group, so that each pair still meets. All keys are shuffled once,
+    and then only those that several sets share.
     """
     keys = sets.select(F.explode("bands").alias("key"), "node", "n")
-    mark = F.xxhash64("node")
-    shared = (keys.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("size"),
-                                      F.bit_xor(mark).alias("mark"))
+    same_key, same_sets = Window.partitionBy("key"), Window.partitionBy("members", "size", "mark")
+    shared = (keys.select("key", "node", F.count("*").over(same_key).alias("members"),
+                          F.sum("n").over(same_key).alias("size"),
+                          F.bit_xor(F.xxhash64("node")).over(same_key).alias("mark"))
               .filter("members > 1")
-              .groupBy("members", "size", "mark").agg(F.min("key").alias("key"))
-              .select("key", F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("blocks")))
+              .withColumn("first", F.min("key").over(same_sets)).filter("key = first")
+              .select("key", "node", F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64(F.lit(3), "node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = keys.join(shared, "key").select("key", "node", own.alias("own"), other.alias("other"))
+    members = shared.select("key", "node", own.alias("own"), other.alias("other"))
     return members.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
                           .alias("group"), "node")
 
