@@ -13,3 +13,4 @@ def test_training_rows_are_shared_between_cores(spark):
 
 def test_partitions_grow_with_memory_needed():
     assert [partitions_for(n) for n in (0, 7_000, 600_000, 3_600_000, 20_000_000)] == [1, 1, 48, 48, 100]
+    assert [partitions_for(n, usual=1) for n in (60_000, 600_000)] == [1, 3]
