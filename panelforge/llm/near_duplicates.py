@@ -81,27 +81,50 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
                           "bands array<long>, shingles binary")
 
 
+def block_pairs(keyed: DataFrame) -> DataFrame:
+    """``group, node, n`` from ``key, node, n, size``: all sets of a key, whose sizes add
+    up to ``size``. A key with more shingles than fit one comparison is split into
+    blocks, and every two of its blocks make a group, so that each pair still meets."""
+    blocks = F.ceil(F.col("size") / GROUP_SHINGLES).cast("int")
+    own = F.pmod(F.xxhash64(F.lit(3), "node"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    members = keyed.select("key", "node", "n", own.alias("own"), other.alias("other"))
+    return members.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+                          .alias("group"), "node", "n")
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``group, node`` of all sets that share a band key with another one.
+    """``group, node, n`` of all sets that share a band key with another one.
 
-    Keys that the same sets share are looked at once. A key with more shingles
-    than fit one comparison is split into blocks, and every two of its blocks
-    make a group, so that each pair still meets. All keys are shuffled once,
+    Keys that the same sets share are looked at once. All keys are shuffled once,
     and then only those that several sets share.
     """
     keys = sets.select(F.explode("bands").alias("key"), "node", "n")
     same_key, same_sets = Window.partitionBy("key"), Window.partitionBy("members", "size", "mark")
-    shared = (keys.select("key", "node", F.count("*").over(same_key).alias("members"),
+    shared = (keys.select("key", "node", "n", F.count("*").over(same_key).alias("members"),
                           F.sum("n").over(same_key).alias("size"),
                           F.bit_xor(F.xxhash64("node")).over(same_key).alias("mark"))
               .filter("members > 1")
-              .withColumn("first", F.min("key").over(same_sets)).filter("key = first")
-              .select("key", "node", F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64(F.lit(3), "node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = shared.select("key", "node", own.alias("own"), other.alias("other"))
-    return members.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-                          .alias("group"), "node")
+              .withColumn("first", F.min("key").over(same_sets)).filter("key = first"))
+    return block_pairs(shared.select("key", "node", "n", "size"))
+
+
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """``group, node`` in which all that met in ``groups`` still meet.
+
+    Near copies share many groups, and each one means another shuffle of the whole
+    set. So groups that overlap are made one wherever this sends fewer shingles.
+    """
+    least = F.min("node").over(Window.partitionBy("group"))
+    roots = components(groups.select(least.alias("a"), F.col("node").alias("b")).filter("a != b"))
+    placed = saved(groups.join(roots, "node"))
+    nodes = placed.groupBy("root", "node").agg(F.max("n").alias("n"), F.sum("n").alias("sent"))
+    sizes = nodes.groupBy("root").agg(F.sum("n").alias("size"), F.sum("sent").alias("sent"))
+    sizes = saved(sizes.withColumn("merge", F.ceil(F.col("size") / GROUP_SHINGLES) * F.col("size")
+                                   <= F.col("sent")))
+    merged = nodes.drop("sent").join(sizes.filter("merge"), "root").withColumnRenamed("root", "key")
+    apart = placed.join(sizes.filter("not merge"), "root")
+    return block_pairs(merged).select("group", "node").union(apart.select("group", "node"))
 
 
 def links(sets: DataFrame, percent: int) -> DataFrame:
@@ -125,7 +148,7 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
                 held.append(unpacked(shingles))
         yield found()
 
-    groups = broadcast_if_small(saved(candidate_groups(sets)))
+    groups = broadcast_if_small(saved(merged_groups(saved(candidate_groups(sets)))))
     return (sets.select("node", "shingles").join(groups, "node")
             .repartition("group").sortWithinPartitions("group", "node")
             .mapInArrow(compare, "a long, b long").distinct())
