@@ -210,3 +210,16 @@ def test_halving_scores_its_finalists_like_the_full_search(spark, sf0001, tmp_pa
         assert auc == pytest.approx(by_params[tuple(params.values())])
     preds = training.train_boosted_job(spark, sf0001, grid)
     assert preds.count() == samples.rows_to_predict(spark, sf0001).count()
+
+
+def test_search_keeps_small_folds_in_one_partition(spark, sf0001):
+    from panelforge.operators import tuning
+    from panelforge.plans import training
+    rows = training.folded_training_rows(spark, sf0001).crossJoin(spark.range(300).select("id")) \
+        .withColumn("sample_id", F.col("sample_id") * 300 + F.col("id"))
+    prep, _ = training.split_pipeline(classifiers.boosted_pipeline())
+    train, held = tuning._fold_frames(rows, prep, "fold", 0, "sample_id")
+    assert train.count() > 7_500
+    assert train.rdd.getNumPartitions() == held.rdd.getNumPartitions() == 1
+    train.unpersist()
+    held.unpersist()
